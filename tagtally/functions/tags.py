@@ -35,4 +35,4 @@ def batch_of(ts: Column, seconds: int = BATCH_SECONDS) -> Column:
 
 
 def batch_start(batch_id: Column, seconds: int = BATCH_SECONDS) -> Column:
-    return F.timestamp_micros(batch_id * F.lit(seconds * 1_000_000))
+    return F.timestamp_micros(batch_id.cast("bigint") * F.lit(seconds * 1_000_000).cast("bigint"))
