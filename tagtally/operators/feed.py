@@ -100,7 +100,7 @@ def forwarded(feed: DataFrame, tracks: TrackSet | None, tracks_df: DataFrame | N
     """
     posts = decoded_posts(feed).where(is_english(F.col("lang")))
     cols = ["line_id", "arrival_ts", batch_of(F.col("arrival_ts")).alias("batch_id"), "value",
-            "user_id", "post_id", "text", "created_at"]
+            "user_id", "post_id", "text", "created_at", "relay_user_id"]
     if tracks is None:
         hits = _keyword_matches_by_join(once_per_line(posts.select("line_id", "text")), tracks_df)
         return posts.join(hits.select("line_id"), "line_id", "left_semi").select(*cols)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tagtally.operators import tags as tag_ops
 from tagtally.plans.inputs import Inputs
+from tagtally.sources.workspace import shared_root
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
@@ -16,6 +17,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     Each round is one join and one aggregate; the labels are checkpointed to
     the shared checkpoint folder so the lineage stays one round long.
     """
+    shared_root(nodes.sparkSession)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
     for _ in range(max_rounds):

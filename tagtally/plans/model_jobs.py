@@ -65,20 +65,18 @@ def padded_text(text):
 
 
 def char_ngrams(padded):
-    """Array of the character 1- to 3-grams of an already padded text column.
+    """Array of the overlapping character 1- to 3-grams of a padded text.
 
-    ``padded`` must be a plain column reference: the lambdas read it once per
-    n-gram, so an expression here would be recomputed for every n-gram.
+    One compiled regex pass per n-gram size: a zero-width lookahead captures
+    every n characters (code points) starting at each position.
     """
-    parts = [F.transform(F.sequence(F.lit(1), F.greatest(F.length(padded) - n + 1, F.lit(1))),
-                         lambda i, n=n: F.substring(padded, i, n)) for n in NGRAM_SIZES]
+    parts = [F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{n}}}))"), 1) for n in NGRAM_SIZES]
     return F.flatten(F.array(*parts))
 
 
 def featurize(posts: DataFrame) -> DataFrame:
     """Adds ``features``: hashed counts of the text's character n-grams."""
-    grams = (posts.withColumn("_padded", padded_text(F.col("text")))
-             .withColumn("grams", char_ngrams(F.col("_padded"))).drop("_padded"))
+    grams = posts.withColumn("grams", char_ngrams(padded_text(F.col("text"))))
     return HashingTF(inputCol="grams", outputCol="features", numFeatures=NUM_FEATURES).transform(grams).drop("grams")
 
 

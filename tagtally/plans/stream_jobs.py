@@ -10,10 +10,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql import types as T
+
+from tagtally.functions.payloads import encode_count
+from tagtally.functions.tags import batch_of, tag_to_topic, topic_is_valid
+from tagtally.operators import counters as counter_ops
+from tagtally.operators import feed as feed_ops
+from tagtally.operators import messages as msg_ops
+from tagtally.operators import tags as tag_ops
 from tagtally.plans.inputs import Inputs
+from tagtally.plans.message_jobs import consumer_start
 from tagtally.sources import tables
 from tagtally.sources.workspace import run_folder
-from tagtally.streaming.counting import TagCountJob, count_stream
+from tagtally.streaming import snapshots
+from tagtally.streaming.consumer import ConsumerJob, chosen_records
+from tagtally.streaming.counters import CounterTable
+from tagtally.streaming.counting import PUBLISHED_SCHEMA, TagCountJob, count_stream
+from tagtally.streaming.dedup import KEPT_SCHEMA, keep_first_deliveries
+from tagtally.streaming.event_time import EventTimeCountJob
+from tagtally.streaming.guard import isolate_batch_errors
+from tagtally.streaming.landing import LANDED_SCHEMA, LandingJob, RelayJob, deduplicated, run_foreach_batch
+
+QUARANTINE_SCHEMA = T.StructType(list(LANDED_SCHEMA.fields) + [
+    T.StructField("error", T.StringType()), T.StructField("epoch", T.LongType())])
 
 
 def feed_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -38,3 +57,220 @@ def hashtag_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_folder(spark, "hashtag_count_stream")
     job = run_count_job(spark, feed_stream(spark, tables_dir), inp, root)
     return job.published(spark).select("batch_id", "hashtag", "topic", "hashtag_count")
+
+
+def feed_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the feed: valid lines unchanged, partitioned by batch_id; the rest quarantined."""
+    root = run_folder(spark, "feed_landing")
+    job = LandingJob(f"{root}/landing")
+    run_foreach_batch(deduplicated(feed_stream(spark, tables_dir)), job, f"{root}/checkpoint").awaitTermination()
+    return job.accepted(spark).select("line_id", "arrival_ts", "batch_id", "value")
+
+
+def relay_forward_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The relay as a stream: forwards valid English keyword posts, reports drops."""
+    inp = Inputs(spark, tables_dir)
+    root = run_folder(spark, "relay_forward")
+    job = RelayJob(f"{root}/relay", inp.tracks, inp.tracks_df)
+    run_foreach_batch(deduplicated(feed_stream(spark, tables_dir)), job, f"{root}/checkpoint").awaitTermination()
+    return job.forwarded(spark).select("line_id", "arrival_ts", "value")
+
+
+def _published_stream(spark: SparkSession, published_root: str) -> DataFrame:
+    return (spark.readStream.schema(PUBLISHED_SCHEMA).option("recursiveFileLookup", "true")
+            .option("maxFilesPerTrigger", "1000").parquet(published_root))
+
+
+def _commit_batches(table: CounterTable):
+    def commit(df: DataFrame, epoch_id: int) -> None:
+        deltas = df.select(F.col("batch_id").cast("string").alias("unit"), F.col("topic").alias("tags"),
+                           F.col("hashtag_count").cast("bigint").alias("delta"))
+        table.commit(df.sparkSession, deltas)
+    return commit
+
+
+def counter_commit_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the counting job's per-batch deltas into the stored counters, then
+    replay every batch; the ledger of committed batch ids makes the replay a no-op."""
+    inp = Inputs(spark, tables_dir)
+    root = run_folder(spark, "counter_commit_replay")
+    job = run_count_job(spark, feed_stream(spark, tables_dir), inp, f"{root}/count", preview=False)
+    table = CounterTable(f"{root}/counters")
+    table.load(spark, inp.counters)
+    for attempt in ("first", "replay"):
+        run_foreach_batch(_published_stream(spark, job.published_root), _commit_batches(table),
+                          f"{root}/commit-{attempt}").awaitTermination()
+    return table.read(spark)
+
+
+def counter_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The counter table after each batch of the counting job, from the stored counters.
+
+    One snapshot per batch is written, partitioned by batch_id.  Each key's
+    running delta is a window sum over its own batches, and the grid of
+    keys x batches is bounded by the track list, the counters and the span.
+    """
+    inp = Inputs(spark, tables_dir)
+    root = run_folder(spark, "counter_snapshots")
+    job = run_count_job(spark, feed_stream(spark, tables_dir), inp, f"{root}/count", preview=False)
+    published = job.published(spark).select("batch_id", F.col("topic").alias("tags"),
+                                            F.col("hashtag_count").alias("delta"))
+    snaps = counter_ops.snapshots_after_batches(inp.counters, published)
+    snaps.write.mode("overwrite").partitionBy("batch_id").parquet(f"{root}/snapshots")
+    return spark.read.parquet(f"{root}/snapshots").select(
+        F.col("batch_id").cast("bigint"), "tags", "count")
+
+
+def counter_consumer(spark: SparkSession, tables_dir: str, start_ts=None) -> DataFrame:
+    """Reset the counters, list topics once at start, add every accepted record."""
+    inp = Inputs(spark, tables_dir)
+    start = start_ts if start_ts is not None else consumer_start(inp)
+    topics = [r["topic"] for r in msg_ops.list_topics(inp.topics, start).select("topic").collect()]
+    root = run_folder(spark, "counter_consumer")
+    table = CounterTable(f"{root}/counters")
+    table.reset(spark)
+    job = ConsumerJob(table, f"{root}/consumer", run_id=root.rsplit("-", 1)[-1])
+    records = chosen_records(message_stream(spark, tables_dir), topics=topics, start_ts=start)
+    run_foreach_batch(records, job, f"{root}/checkpoint").awaitTermination()
+    return table.read(spark)
+
+
+def message_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The count-record log read as a stream with its explicit schema."""
+    return (spark.readStream.schema(tables.COUNT_MESSAGES_SCHEMA)
+            .option("pathGlobFilter", "count_messages.parquet").parquet(tables_dir))
+
+
+def read_topic_messages_stream(spark: SparkSession, tables_dir: str, topics: list[str] | None = None,
+                               pattern: str | None = ".*", start_ts=None) -> DataFrame:
+    """Records of topics chosen by list or whole-name pattern, read as one stream."""
+    root = run_folder(spark, "read_topic_messages")
+    chosen = chosen_records(message_stream(spark, tables_dir), topics,
+                            None if topics is not None else pattern, start_ts)
+    q = (chosen.writeStream.format("parquet").option("path", f"{root}/records")
+         .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
+    q.awaitTermination()
+    return spark.read.schema(tables.COUNT_MESSAGES_SCHEMA).parquet(f"{root}/records")
+
+
+def dedup_posts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid posts read as a stream, keeping the first delivery of each post per hour."""
+    root = run_folder(spark, "dedup_posts_stream")
+    posts = feed_ops.decoded_posts(feed_stream(spark, tables_dir)).select("line_id", "post_id", "arrival_ts")
+    kept = keep_first_deliveries(posts)
+    q = (kept.writeStream.format("parquet").option("path", f"{root}/kept")
+         .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
+    q.awaitTermination()
+    return spark.read.schema(KEPT_SCHEMA).parquet(f"{root}/kept")
+
+
+def event_time_tag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-minute counts by post creation time, dropping posts behind a 10-minute watermark."""
+    inp = Inputs(spark, tables_dir)
+    root = run_folder(spark, "event_time_tag_counts")
+    job = EventTimeCountJob(f"{root}/job", inp.tracks, inp.tracks_df)
+    run_foreach_batch(deduplicated(feed_stream(spark, tables_dir)), job, f"{root}/checkpoint").awaitTermination()
+    job.finish(spark)
+    return job.windows(spark)
+
+
+def hashtag_count_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recount the feed in one run and write the per-batch message log, zeros
+    included for every batch of the span (outages too), partitioned by batch_id
+    and topic.  The log is overwritten as a whole, so a rerun over the same
+    input leaves exactly one copy of each row."""
+    inp = Inputs(spark, tables_dir)
+    root = run_folder(spark, "hashtag_count_backfill")
+    log_path = f"{root}/messages"
+    write_message_log(backfill_messages(inp), log_path)
+    return read_message_log(spark, log_path)
+
+
+def write_message_log(messages: DataFrame, path: str) -> None:
+    """Overwrite the Parquet message log at ``path``, partitioned by batch_id and topic."""
+    (messages.write.mode("overwrite")
+     .option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+     .partitionBy("batch_id", "topic").parquet(path))
+
+
+def read_message_log(spark: SparkSession, path: str) -> DataFrame:
+    """Read the log back with the partition columns typed as they were written."""
+    schema = T.StructType([T.StructField("value", T.BinaryType()), T.StructField("batch_id", T.LongType()),
+                           T.StructField("topic", T.StringType())])
+    return spark.read.schema(schema).parquet(path).select("batch_id", "topic", "value")
+
+
+def backfill_messages(inp: Inputs) -> DataFrame:
+    """Per-batch tag messages for every batch of the span, with zeros."""
+    if inp.span is None:
+        return inp.spark.createDataFrame([], "batch_id bigint, topic string, value binary")
+    lo, hi = inp.span
+    sparse = tag_ops.batch_tag_counts(tag_ops.occurrences(inp.forwarded(), inp.tracks, inp.tracks_df))
+    rows = tag_ops.zero_filled(sparse, tag_ops.first_seen(sparse), lo, hi)
+    # An explicit partition count: the rows are few but fan out into many
+    # (batch, topic) files, so the write should use every core, and AQE must
+    # not coalesce it into a single task.
+    return (rows.select("batch_id", tag_to_topic(F.col("hashtag")).alias("topic"),
+                        encode_count(F.col("hashtag_count")).alias("value"))
+            .repartition(inp.spark.sparkContext.defaultParallelism, "batch_id"))
+
+
+def quarantine_failed_batches(spark: SparkSession, tables_dir: str, files_per_batch: int = 90) -> DataFrame:
+    """Publish per-tag counts from landed lines, micro-batch by micro-batch, through a
+    broker check that refuses invalid topic names; a refused micro-batch goes whole
+    to the quarantine table with the error, and the stream carries on."""
+    inp = Inputs(spark, tables_dir)
+    root = run_folder(spark, "quarantine_failed_batches")
+    landing = LandingJob(f"{root}/landing")
+    run_foreach_batch(deduplicated(feed_stream(spark, tables_dir)), landing,
+                      f"{root}/landing-checkpoint").awaitTermination()
+    landed = (spark.readStream.schema(LANDED_SCHEMA).option("recursiveFileLookup", "true")
+              .option("maxFilesPerTrigger", str(files_per_batch)).parquet(landing.accepted_root))
+    publisher = CheckedPublisher(f"{root}/published", inp.tracks, inp.tracks_df)
+    guarded = isolate_batch_errors(publisher, f"{root}/quarantine")
+    run_foreach_batch(landed, guarded, f"{root}/publish-checkpoint").awaitTermination()
+    q = f"{root}/quarantine"
+    if not snapshots.committed_epochs(spark, q):
+        return spark.createDataFrame([], "epoch bigint, line_id bigint, batch_id bigint, error string")
+    return snapshots.read_all(spark, q, QUARANTINE_SCHEMA).select(
+        "epoch", "line_id", batch_of(F.col("arrival_ts")).alias("batch_id"), "error")
+
+
+class CheckedPublisher:
+    """Publishes sparse per-batch tag counts, refusing a micro-batch whose topics a
+    broker would reject (letters, digits, '.', '_', '-'; 1 to 249 characters)."""
+
+    def __init__(self, root: str, tracks, tracks_df):
+        self.root = root
+        self.tracks = tracks
+        self.tracks_df = tracks_df
+
+    def __call__(self, lines: DataFrame, epoch_id: int) -> None:
+        fwd = feed_ops.forwarded(lines.drop("batch_id"), self.tracks, self.tracks_df)
+        counts = tag_ops.batch_tag_counts(tag_ops.occurrences(fwd, self.tracks, self.tracks_df))
+        msgs = counts.select("batch_id", tag_to_topic(F.col("hashtag")).alias("topic"),
+                             encode_count(F.col("hashtag_count")).alias("value")).persist()
+        bad = [r["topic"] for r in msgs.where(~topic_is_valid(F.col("topic"))).select("topic").distinct().limit(5).collect()]
+        if bad:
+            msgs.unpersist()
+            raise ValueError(f"broker refused topics {bad}")
+        snapshots.write(msgs, self.root, int(epoch_id))
+        msgs.unpersist()
+
+
+def feed_to_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """End to end from an empty counter table: the relay stream forwards lines,
+    the counting stream publishes per-batch counts, and the consumer stage adds
+    every published count to its topic's counter (once per batch)."""
+    inp = Inputs(spark, tables_dir)
+    root = run_folder(spark, "feed_to_counters")
+    relay = RelayJob(f"{root}/relay", inp.tracks, inp.tracks_df)
+    run_foreach_batch(deduplicated(feed_stream(spark, tables_dir)), relay, f"{root}/relay-checkpoint").awaitTermination()
+    forwarded = (spark.readStream.schema(tables.FEED_LINES_SCHEMA).option("recursiveFileLookup", "true")
+                 .parquet(relay.forwarded_root))
+    job = run_count_job(spark, forwarded, inp, f"{root}/count", preview=False)
+    table = CounterTable(f"{root}/counters")
+    table.reset(spark)
+    run_foreach_batch(_published_stream(spark, job.published_root), _commit_batches(table),
+                      f"{root}/consume-checkpoint").awaitTermination()
+    return table.read(spark)

@@ -1,0 +1,22 @@
+"""A plain Parquet counter table at a path: tags STRING, count BIGINT."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tagtally.operators.counters import COUNTERS_SCHEMA, widen
+
+
+def reset_counter_table(spark: SparkSession, path: str) -> None:
+    """Replace the table at ``path`` with an empty one; a missing table is fine."""
+    spark.createDataFrame([], COUNTERS_SCHEMA).write.mode("overwrite").parquet(path)
+
+
+def read_counter_table(spark: SparkSession, path: str) -> DataFrame:
+    """Both columns of the table, counts as 64-bit integers."""
+    return widen(spark.read.parquet(path))
+
+
+def write_counter_table(counters: DataFrame, path: str) -> None:
+    """Overwrite the table at ``path`` in one write (counts widened to 64 bits)."""
+    widen(counters).write.mode("overwrite").parquet(path)

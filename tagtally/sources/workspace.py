@@ -17,13 +17,22 @@ class MissingCheckpointDir(RuntimeError):
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as the session names it."""
+    """The cluster's shared checkpoint folder, as the session names it.
+
+    When the session names none, the job falls back to a folder inside the
+    session's warehouse directory (shared storage on a cluster) and makes it
+    the checkpoint folder, so ``DataFrame.checkpoint`` works as well.
+    """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        raise MissingCheckpointDir(
-            "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise MissingCheckpointDir(
+                "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder")
+        spark.sparkContext.setCheckpointDir(f"{warehouse.rstrip('/')}/_tagtally_checkpoints")
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
