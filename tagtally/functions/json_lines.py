@@ -84,7 +84,11 @@ def post_fields(doc: Column) -> list[Column]:
     ]
 
 
-def encode_text_and_created_at(text: Column, created_at: Column) -> Column:
-    """Two-field JSON message; JSON nulls are written, not dropped."""
-    return F.to_json(F.struct(text.alias("text"), created_at.alias("created_at")),
-                     {"ignoreNullFields": "false"})
+def encode_text_and_created_at(doc: Column) -> Column:
+    """Two-field JSON message of the decoded top-level text and created_at.
+
+    The values are carried as VARIANTs, so any JSON type survives and a JSON
+    null is written as null rather than dropped.
+    """
+    return F.to_json(F.struct(F.variant_get(doc, "$.text", "variant").alias("text"),
+                              F.variant_get(doc, "$.created_at", "variant").alias("created_at")))

@@ -60,7 +60,7 @@ def encode_posts(feed: DataFrame) -> DataFrame:
     """Each valid post re-encoded as a JSON object with only text and created_at."""
     return once_per_line(decoded_posts(feed).select(
         "line_id",
-        encode_text_and_created_at(F.col("text"), F.col("created_at")).alias("value")))
+        encode_text_and_created_at(F.col("doc")).alias("value")))
 
 
 def is_english(doc_lang):
