@@ -194,10 +194,15 @@ def write_message_log(messages: DataFrame, path: str) -> None:
 
 
 def read_message_log(spark: SparkSession, path: str) -> DataFrame:
-    """Read the log back with the partition columns typed as they were written."""
+    """Read the log back with the partition columns typed as they were written.
+
+    An empty topic (the tag '#') is stored as Hive's default partition, which
+    reads back as NULL; topics are never NULL, so NULL maps back to ''.
+    """
     schema = T.StructType([T.StructField("value", T.BinaryType()), T.StructField("batch_id", T.LongType()),
                            T.StructField("topic", T.StringType())])
-    return spark.read.schema(schema).parquet(path).select("batch_id", "topic", "value")
+    return (spark.read.schema(schema).parquet(path)
+            .select("batch_id", F.coalesce(F.col("topic"), F.lit("")).alias("topic"), "value"))
 
 
 def backfill_messages(inp: Inputs) -> DataFrame:

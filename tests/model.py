@@ -241,3 +241,36 @@ def rank_ok(values: list[int], got: int, q: float) -> bool:
 
 def isclose(a, b) -> bool:
     return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+
+
+def event_time_counts(m: Model, lateness_s: int = 600) -> Counter:
+    """Per-minute counts by creation time behind a per-arrival-batch watermark."""
+    by_batch = defaultdict(list)
+    for lid, p in m.forwarded.items():
+        ev = parse_created(p["created_at"])
+        if ev is not None:
+            by_batch[batch(p["arrival_ts"])].append((lid, ev))
+    occ = defaultdict(list)
+    for lid, _, _, tag in m.occurrences:
+        occ[lid].append(tag)
+    out = Counter()
+    top = None
+    for b in sorted(by_batch):
+        wm = None if top is None else top - dt.timedelta(seconds=lateness_s)
+        for lid, ev in by_batch[b]:
+            if wm is None or ev >= wm:
+                for tag in occ[lid]:
+                    out[(ev.replace(second=0, microsecond=0), tag)] += 1
+        bmax = max(ev for _, ev in by_batch[b])
+        top = bmax if top is None else max(top, bmax)
+    return out
+
+
+def merge_counters(stored: dict, deltas: Counter) -> dict:
+    out = dict(stored)
+    for k, d in deltas.items():
+        if k in out:
+            out[k] = None if out[k] is None else out[k] + d
+        else:
+            out[k] = d
+    return out
