@@ -14,7 +14,7 @@ present while a missing key does not.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Rejection reasons, in the order they are tested.
@@ -26,15 +26,45 @@ MISSING_KEYS = "missing_keys"
 REQUIRED_KEYS = ("text", "created_at")
 
 
-def strict_json(value: Column) -> Column:
-    """VARIANT of ``value`` when it is exactly one strict JSON value, else NULL."""
-    as_array = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
+def _as_array(value: Column) -> Column:
+    return F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
+
+
+def _member_ok(value: Column) -> Column:
+    """The second wrapper only matters when the line holds a ']' (cheap test first)."""
     as_member = F.try_parse_json(F.concat(F.lit('{"v":'), value, F.lit("}")))
-    single = (as_array.isNotNull() & as_member.isNotNull()
-              & F.variant_get(as_array, "$[1]", "variant").isNull())
+    return F.when(F.coalesce(value.contains("]"), F.lit(False)), as_member.isNotNull()).otherwise(F.lit(True))
+
+
+def _single(as_array: Column, member_ok: Column) -> Column:
+    single = as_array.isNotNull() & member_ok & F.variant_get(as_array, "$[1]", "variant").isNull()
     return F.when(single, F.variant_get(as_array, "$[0]", "variant"))
 
 
+def strict_json(value: Column) -> Column:
+    """VARIANT of ``value`` when it is exactly one strict JSON value, else NULL.
+
+    A plain expression: fine for one use; for a column that several
+    predicates read, use ``with_doc`` so the line is parsed only once.
+    """
+    return _single(_as_array(value), _member_ok(value))
+
+
+def with_doc(df: DataFrame, value: str = "value", name: str = "doc") -> DataFrame:
+    """Adds ``name``: the strictly parsed ``value`` as a VARIANT (NULL when invalid).
+
+    The parse is the costly step, and Catalyst would copy it into every
+    filter that reads the column (predicates are pushed through projections
+    by substitution).  Producing it from a one-row ``inline`` (a Generate)
+    makes it an attribute that filters cannot be pushed below, so each line
+    is parsed once.
+    """
+    parts = F.struct(_as_array(F.col(value)).alias("_arr"), _member_ok(F.col(value)).alias("_member_ok"))
+    parsed = df.select("*", F.inline(F.array(parts)))
+    return (parsed.withColumn(name, _single(F.col("_arr"), F.col("_member_ok")))
+            .drop("_arr", "_member_ok"))
+
+
 def has_key(doc: Column, key: str) -> Column:
     """True when the VARIANT object ``doc`` has top-level ``key`` (any value)."""
     return F.variant_get(doc, f"$.{key}", "variant").isNotNull()

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtally.functions.json_lines import (
-    encode_text_and_created_at, is_post, json_string, post_fields, rejection_reason, strict_json)
+    encode_text_and_created_at, is_post, json_string, post_fields, rejection_reason, with_doc)
 from tagtally.functions.tags import batch_of
 from tagtally.functions.text import lower_words, space_tokens
 from tagtally.operators.tracks import TrackSet, distinct_tracks
@@ -26,7 +26,7 @@ def once_per_line(df: DataFrame) -> DataFrame:
 
 def checked(feed: DataFrame) -> DataFrame:
     """Adds ``doc``: the strictly parsed line as a VARIANT, NULL when not JSON."""
-    return feed.withColumn("doc", strict_json(F.col("value")))
+    return with_doc(feed)
 
 
 def valid_lines(feed: DataFrame) -> DataFrame:

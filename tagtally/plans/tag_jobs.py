@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtally.functions.json_lines import is_post, json_string, strict_json
+from tagtally.functions.json_lines import is_post, json_string, with_doc
 from tagtally.functions.tags import batch_of, tag_to_topic
 from tagtally.functions.text import lower_words, space_tokens
 from tagtally.operators import tags as tag_ops
@@ -133,9 +133,7 @@ def batch_json_messages(spark: SparkSession, tables_dir: str, topic: str = DEFAU
 def batch_line_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-batch funnel: lines, valid, English, forwarded and tag occurrences."""
     inp = Inputs(spark, tables_dir)
-    doc = strict_json(F.col("value"))
-    facts = inp.feed.select("line_id", batch_of(F.col("arrival_ts")).alias("batch_id"),
-                            "value", doc.alias("doc"))
+    facts = with_doc(inp.feed.select("line_id", batch_of(F.col("arrival_ts")).alias("batch_id"), "value"))
     valid = is_post(F.col("doc"))
     english = valid & is_english(json_string(F.col("doc"), "$.lang"))
     if inp.tracks is not None:

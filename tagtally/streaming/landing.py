@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tagtally.functions.json_lines import is_post, rejection_reason, strict_json
+from tagtally.functions.json_lines import is_post, rejection_reason, with_doc
 from tagtally.functions.tags import batch_of
 from tagtally.operators import feed as feed_ops
 from tagtally.operators.tracks import TrackSet
@@ -57,7 +57,7 @@ class LandingJob:
         return f"{self.root}/rejected"
 
     def __call__(self, lines: DataFrame, epoch_id: int) -> None:
-        checked = lines.withColumn("doc", strict_json(F.col("value"))).persist()
+        checked = with_doc(lines).persist()
         try:
             ok = is_post(F.col("doc"))
             accepted = checked.where(ok).select("line_id", "arrival_ts", "user_id", "value",
