@@ -167,3 +167,32 @@ def tag_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines in which two different tracked tags appear together, per unordered pair."""
     inp = Inputs(spark, tables_dir)
     return tag_ops.cooccurrence(tag_ops.line_hits(inp.forwarded(), inp.tracks, inp.tracks_df))
+
+
+# A '#' followed by a word: the hashtags a raw token names, however it is glued.
+NAMED_TAG = r"#([\p{L}\p{Nd}_]+)"
+
+
+def tag_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw tokens of forwarded lines that name a tracked tag but miss the exact match.
+
+    A token names track t when it holds '#' + a word equal to t after
+    lower-casing both (so '#Solarflare', '#solarflare,' and '#a#solarflare'
+    name 'solarflare').  Tokens equal to a tracked tag are exact matches and
+    left out.  One row per tag and variant: occurrences and distinct lines.
+    """
+    inp = Inputs(spark, tables_dir)
+    toks = (inp.forwarded().select("line_id", F.posexplode(space_tokens(F.col("value"))).alias("pos", "token"))
+            .where(F.col("token").contains("#")))
+    if inp.tracks is not None:
+        toks = toks.where(~inp.tracks.tag_filter(F.col("token")))
+    else:
+        toks = toks.join(track_ops.tag_frame(inp.tracks_df).withColumnRenamed("hashtag", "token"), "token", "left_anti")
+    named = toks.select("line_id", "pos", "token",
+                        F.explode(F.array_distinct(F.transform(F.regexp_extract_all("token", F.lit(NAMED_TAG), 1),
+                                                               lambda w: F.lower(w)))).alias("word"))
+    tracks = track_ops.distinct_tracks(inp.tracks_df).select(
+        track_ops.track_to_tag(F.col("track")).alias("hashtag"), F.lower("track").alias("word"))
+    hits = named.join(tracks, "word").dropDuplicates(["line_id", "pos", "hashtag"])
+    return hits.groupBy("hashtag", "token").agg(F.count(F.lit(1)).alias("occurrences"),
+                                                F.count_distinct("line_id").alias("lines"))

@@ -318,3 +318,22 @@ def test_message_jobs(spark, case):
     keys = set(msg_tot) | set(feed_tot)
     assert rows(message_jobs.count_audit(spark, d)) == Counter(
         (k, feed_tot.get(k, 0), msg_tot.get(k, 0), msg_tot.get(k, 0) - feed_tot.get(k, 0)) for k in keys)
+
+
+def test_tag_spelling_variants(spark, case):
+    import regex
+    d, m = case
+    named = regex.compile(r"#([\p{L}\p{Nd}_]+)")
+    lower_tracks = {}
+    for t in m.tracks:
+        lower_tracks.setdefault(t.lower(), []).append("#" + t)
+    occ, lines = Counter(), defaultdict(set)
+    for lid, p in m.forwarded.items():
+        for tok in p["value"].split(" "):
+            if "#" not in tok or tok in m.tags:
+                continue
+            for tag in {tg for w in {w.lower() for w in named.findall(tok)} for tg in lower_tracks.get(w, [])}:
+                occ[(tag, tok)] += 1
+                lines[(tag, tok)].add(lid)
+    want = Counter((t, tok, n, len(lines[(t, tok)])) for (t, tok), n in occ.items())
+    assert rows(tag_jobs.tag_spelling_variants(spark, d)) == want
