@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tagtally.functions.json_lines import (
     encode_text_and_created_at, is_post, json_string, post_fields, rejection_reason, with_doc)
@@ -20,8 +21,16 @@ LINE_COLUMNS = ["line_id", "arrival_ts", "value"]
 
 
 def once_per_line(df: DataFrame) -> DataFrame:
-    """Keep one row per line_id (rows sharing a line_id are copies)."""
-    return df.dropDuplicates(["line_id"])
+    """Keep one row per line_id (rows sharing a line_id are copies).
+
+    Copies are equal rows, and every column here is derived from the line
+    alone, so ``distinct`` gives one row per line_id.  It plans as a hash
+    aggregate, whereas dropDuplicates on string or array columns needs a
+    sort; VARIANT columns cannot be grouped on and take dropDuplicates.
+    """
+    if any(isinstance(f.dataType, T.VariantType) for f in df.schema.fields):
+        return df.dropDuplicates(["line_id"])
+    return df.distinct()
 
 
 def checked(feed: DataFrame) -> DataFrame:
