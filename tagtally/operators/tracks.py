@@ -70,8 +70,10 @@ def distinct_tracks(tracks_df: DataFrame) -> DataFrame:
     return tracks_df.where(F.col("track").isNotNull()).select("track").distinct()
 
 
-def load_tracks(tracks_df: DataFrame, limit: int = MAX_INLINE_TRACKS) -> TrackSet | None:
-    """Collect the distinct tracks when there are at most ``limit``; else None."""
+def load_tracks(tracks_df: DataFrame, limit: int | None = None) -> TrackSet | None:
+    """Collect the distinct tracks when there are at most ``limit``
+    (default ``MAX_INLINE_TRACKS``); else None, and callers join instead."""
+    limit = MAX_INLINE_TRACKS if limit is None else limit
     rows = (distinct_tracks(tracks_df)
             .select("track", F.lower("track").alias("low"))
             .limit(limit + 1).collect())
