@@ -83,6 +83,8 @@ def _published_stream(spark: SparkSession, published_root: str) -> DataFrame:
 
 def _commit_batches(table: CounterTable):
     def commit(df: DataFrame, epoch_id: int) -> None:
+        if df.isEmpty():
+            return
         deltas = df.select(F.col("batch_id").cast("string").alias("unit"), F.col("topic").alias("tags"),
                            F.col("hashtag_count").cast("bigint").alias("delta"))
         table.commit(df.sparkSession, deltas)

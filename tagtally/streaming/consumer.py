@@ -51,6 +51,8 @@ class ConsumerJob:
 
     def __call__(self, records: DataFrame, epoch_id: int) -> None:
         spark = records.sparkSession
+        if records.isEmpty():
+            return
         records = records.persist()
         try:
             problem = payload_problem(F.col("value"))

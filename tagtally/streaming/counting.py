@@ -87,6 +87,11 @@ class TagCountJob:
 
     def process(self, lines: DataFrame, epoch: int, final: bool = False) -> None:
         spark = lines.sparkSession
+        if not final and lines.isEmpty():
+            # No input (e.g. a micro-batch Spark runs only to move the
+            # watermark): nothing can change, and the next epoch reads the
+            # newest snapshot before it, so no snapshot is written.
+            return
         prev = self._previous(spark, epoch).persist()
         through = prev.where(F.col("kind") == "mark").agg(F.max("batch_id")).first()[0]
         lines = lines.withColumn("batch_id", batch_of(F.col("arrival_ts"))).persist()

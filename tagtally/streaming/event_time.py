@@ -85,6 +85,8 @@ class EventTimeCountJob:
 
     def process(self, lines: DataFrame, epoch: int, final: bool = False) -> None:
         spark = lines.sparkSession
+        if not final and lines.isEmpty():
+            return
         prev = snapshots.read_before(spark, self.state_root, epoch, STATE_SCHEMA)
         if prev is None:
             prev = spark.createDataFrame([], STATE_SCHEMA)

@@ -57,6 +57,8 @@ class LandingJob:
         return f"{self.root}/rejected"
 
     def __call__(self, lines: DataFrame, epoch_id: int) -> None:
+        if lines.isEmpty():
+            return
         checked = with_doc(lines).persist()
         try:
             ok = is_post(F.col("doc"))
@@ -94,6 +96,8 @@ class RelayJob:
         return f"{self.root}/dropped"
 
     def __call__(self, lines: DataFrame, epoch_id: int) -> None:
+        if lines.isEmpty():
+            return
         lines = lines.persist()
         try:
             fwd = feed_ops.forwarded(lines, self.tracks, self.tracks_df).select(
