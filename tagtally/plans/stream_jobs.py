@@ -31,6 +31,9 @@ from tagtally.streaming.event_time import EventTimeCountJob
 from tagtally.streaming.guard import isolate_batch_errors
 from tagtally.streaming.landing import LANDED_SCHEMA, LandingJob, RelayJob, deduplicated, run_foreach_batch
 
+# Largest topic listing inlined into the consumer's filter.
+MAX_INLINE_TOPICS = 10_000
+
 QUARANTINE_SCHEMA = T.StructType(list(LANDED_SCHEMA.fields) + [
     T.StructField("error", T.StringType()), T.StructField("epoch", T.LongType())])
 
@@ -127,12 +130,19 @@ def counter_consumer(spark: SparkSession, tables_dir: str, start_ts=None) -> Dat
     """Reset the counters, list topics once at start, add every accepted record."""
     inp = Inputs(spark, tables_dir)
     start = start_ts if start_ts is not None else consumer_start(inp)
-    topics = [r["topic"] for r in msg_ops.list_topics(inp.topics, start).select("topic").collect()]
+    listed = msg_ops.list_topics(inp.topics, start).select("topic")
+    rows = listed.limit(MAX_INLINE_TOPICS + 1).collect()
     root = run_folder(spark, "counter_consumer")
     table = CounterTable(f"{root}/counters")
     table.reset(spark)
     job = ConsumerJob(table, f"{root}/consumer", run_id=root.rsplit("-", 1)[-1])
-    records = chosen_records(message_stream(spark, tables_dir), topics=topics, start_ts=start)
+    if len(rows) <= MAX_INLINE_TOPICS:
+        records = chosen_records(message_stream(spark, tables_dir), topics=[r["topic"] for r in rows],
+                                 start_ts=start)
+    else:
+        # Too many topics to inline: a stream-static semi-join on the listing.
+        records = chosen_records(message_stream(spark, tables_dir), start_ts=start).join(
+            listed, "topic", "left_semi")
     run_foreach_batch(records, job, f"{root}/checkpoint").awaitTermination()
     return table.read(spark)
 

@@ -185,3 +185,12 @@ def test_one_arrival_batch_split_over_micro_batches_is_published_once(spark):
     job = run_job(spark, f"{root}/feed", f"{root}/run", tracks)
     assert rows(job.published(spark).select("batch_id", "hashtag", "hashtag_count")) == Counter(
         {(batch(T0), "#a", 3): 1})
+
+
+def test_counter_consumer_with_a_huge_topic_listing(spark, sf001, monkeypatch):
+    m = Model(sf001)
+    inline = rows(stream_jobs.counter_consumer(spark, sf001))
+    monkeypatch.setattr(stream_jobs, "MAX_INLINE_TOPICS", 0)
+    assert rows(stream_jobs.counter_consumer(spark, sf001)) == inline
+    assert inline
+    assert m.records
