@@ -36,3 +36,8 @@ def batch_of(ts: Column, seconds: int = BATCH_SECONDS) -> Column:
 
 def batch_start(batch_id: Column, seconds: int = BATCH_SECONDS) -> Column:
     return F.timestamp_micros(batch_id.cast("bigint") * F.lit(seconds * 1_000_000).cast("bigint"))
+
+
+def is_tag(word: Column) -> Column:
+    """A word is a hashtag when it starts with '#' (U+0023)."""
+    return word.startswith("#")

@@ -130,3 +130,8 @@ def tokenize_text(feed: DataFrame) -> DataFrame:
     """Decoded text of each valid post cut at single spaces: (line_id, pos, token)."""
     return (once_per_line(decoded_posts(feed).where(F.col("text").isNotNull()).select("line_id", "text"))
             .select("line_id", F.posexplode(space_tokens(F.col("text"))).alias("pos", "token")))
+
+
+def project_posts(feed: DataFrame) -> DataFrame:
+    """The two fields a post message carries on: (line_id, text, created_at), decoded."""
+    return once_per_line(decoded_posts(feed).select("line_id", "text", "created_at"))

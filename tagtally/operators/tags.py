@@ -176,3 +176,25 @@ def cooccurrence(hits: DataFrame) -> DataFrame:
             .where(F.col("p.tag_a") != F.col("p.tag_b"))
             .groupBy(F.col("p.tag_a").alias("tag_a"), F.col("p.tag_b").alias("tag_b"))
             .agg(F.count(F.lit(1)).alias("lines")))
+
+
+# Row shape of a count as the counting job serialises it: tag under "_1", count under "_2".
+COUNT_JSON_SCHEMA = "_1 STRING, _2 BIGINT"
+
+
+def counts_to_json(counts: DataFrame) -> DataFrame:
+    """Each (hashtag, hashtag_count) row as a JSON object {"_1": tag, "_2": count}."""
+    return counts.select(F.to_json(F.struct(F.col("hashtag").alias("_1"),
+                                            F.col("hashtag_count").alias("_2"))).alias("value"))
+
+
+def counts_from_json(lines: DataFrame) -> DataFrame:
+    """Reads rows written by counts_to_json back into (hashtag, hashtag_count)."""
+    parsed = lines.select(F.from_json("value", COUNT_JSON_SCHEMA).alias("c"))
+    return parsed.select(F.col("c._1").alias("hashtag"), F.col("c._2").alias("hashtag_count"))
+
+
+def query_counts(counts: DataFrame, sql: str, view: str = "hashtags") -> DataFrame:
+    """Expose one batch of counts as a temporary view and run SQL over it."""
+    counts.createOrReplaceTempView(view)
+    return counts.sparkSession.sql(sql)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tagtally.functions.tags import is_tag
 from tagtally.functions.text import space_tokens
 from tagtally.operators import feed as feed_ops
 from tagtally.operators.tracks import distinct_tracks
@@ -97,7 +98,7 @@ def classify_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
         tags = tag_frame(inp.tracks_df).select(F.col("hashtag").alias("token"), F.lit(True).alias("_tracked"))
         counts = counts.join(tags, "token", "left")
     label = (F.when(F.coalesce(F.col("_tracked"), F.lit(False)), F.col("token"))
-             .when(F.col("token").startswith("#"), F.lit("nonTag")))
+             .when(is_tag(F.col("token")), F.lit("nonTag")))
     return counts.select("token", label.alias("label"), "occurrences")
 
 

@@ -121,15 +121,32 @@ def scope_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     return both.select("hashtag", rc.alias("raw_count"), tc.alias("text_count"), (rc - tc).alias("difference"))
 
 
-def batch_json_messages(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_BATCH_TOPIC) -> DataFrame:
-    """Each batch's counts as one JSON array of {"_1": tag, "_2": count}, sorted by tag."""
-    rows = _with_zeros(Inputs(spark, tables_dir))
+def batch_json_message_rows(rows: DataFrame, topic: str) -> DataFrame:
+    """One message per batch: a JSON array of {"_1": tag, "_2": count}, sorted by tag.
+
+    A batch holds at most one row per tracked tag, so each array is bounded
+    by the track list.
+    """
     item = F.struct(F.col("hashtag").alias("_1"), F.col("hashtag_count").alias("_2"))
     return (rows.groupBy("batch_id")
             .agg(F.to_json(F.array_sort(F.collect_list(item))).alias("value"))
             .select("batch_id", F.lit(topic).alias("topic"), "value"))
 
 
+def batch_json_messages(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_BATCH_TOPIC) -> DataFrame:
+    """Publish each batch's counts as one JSON array message on a single topic.
+
+    The messages are written to a message log (a Parquet folder partitioned
+    by topic, in a fresh run folder) and read back.
+    """
+    from tagtally.sources.workspace import run_folder
+    messages = batch_json_message_rows(_with_zeros(Inputs(spark, tables_dir)), topic)
+    path = f"{run_folder(spark, 'batch_json_messages')}/messages"
+    messages.write.mode("overwrite").partitionBy("topic").parquet(path)
+    return (spark.read.schema("batch_id BIGINT, value STRING, topic STRING").parquet(path)
+            .select("batch_id", "topic", "value"))
+
+
 def batch_line_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-batch funnel: lines, valid, English, forwarded and tag occurrences."""
     inp = Inputs(spark, tables_dir)

@@ -173,3 +173,20 @@ def test_language_guess_fills_posts_without_language(spark, sf001):
     declared = {r[0] for r in Inputs(spark, sf001).feed.select(F.get_json_object("value", "$.lang")).distinct().collect()}
     rows = out.collect()
     assert rows and all(r["guessed_lang"] in declared and 0.0 <= r["confidence"] <= 1.0 for r in rows)
+
+
+def test_counts_json_round_trip_and_sql_view(spark):
+    counts = spark.createDataFrame([("#a", 3), ("#b", 0), ("#c", 7)], "hashtag string, hashtag_count bigint")
+    back = tag_ops.counts_from_json(tag_ops.counts_to_json(counts))
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, counts.collect()))
+    top = tag_ops.query_counts(counts, "select hashtag, hashtag_count from hashtags "
+                                       "order by hashtag_count desc, hashtag limit 2")
+    assert [tuple(r) for r in top.collect()] == [("#c", 7), ("#a", 3)]
+
+
+def test_is_tag_and_project_posts(spark, feed):
+    from tagtally.functions.tags import is_tag
+    words = spark.createDataFrame([("#a",), ("a",), ("z#a",), ("#",), ("＃a",)], "w string")
+    assert [r[0] for r in words.select(is_tag(F.col("w"))).collect()] == [True, False, False, True, False]
+    posts = {r["line_id"]: (r["text"], r["created_at"]) for r in feed_ops.project_posts(feed).collect()}
+    assert posts[0] == ("x #a y", "t") and posts[6] == (None, "t")
