@@ -174,3 +174,12 @@ def count_stream(lines: DataFrame, job: TagCountJob, checkpoint: str, available_
     writer = deduped.writeStream.foreachBatch(job).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
+
+
+def running_totals_stream(published: DataFrame) -> DataFrame:
+    """Running total per tag over a stream of published rows.
+
+    Run it in ``complete`` output mode: each trigger emits every tag's sum
+    so far.  The state is one row per tag, bounded by the track list.
+    """
+    return published.groupBy("hashtag").agg(F.sum("hashtag_count").cast("bigint").alias("running_count"))

@@ -194,3 +194,20 @@ def test_counter_consumer_with_a_huge_topic_listing(spark, sf001, monkeypatch):
     assert rows(stream_jobs.counter_consumer(spark, sf001)) == inline
     assert inline
     assert m.records
+
+
+def test_running_totals_stream_in_complete_mode(spark, sf001):
+    from tagtally.plans.inputs import Inputs
+    from tagtally.streaming.counting import PUBLISHED_SCHEMA, running_totals_stream
+    m = Model(sf001)
+    root = run_folder(spark, "test-running")
+    job = stream_jobs.run_count_job(spark, stream_jobs.feed_stream(spark, sf001), Inputs(spark, sf001),
+                                    f"{root}/count", preview=False)
+    published = (spark.readStream.schema(PUBLISHED_SCHEMA).option("recursiveFileLookup", "true")
+                 .parquet(job.published_root))
+    q = (running_totals_stream(published).writeStream.outputMode("complete").format("memory")
+         .queryName("running_totals_check").option("checkpointLocation", f"{root}/ck").start())
+    q.processAllAvailable()
+    got = rows(spark.table("running_totals_check"))
+    q.stop()
+    assert got == Counter(m.totals.items())
