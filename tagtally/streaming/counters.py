@@ -42,18 +42,28 @@ class CounterTable:
     def _path(self, k: int) -> str:
         return f"{self.root}/v={k}"
 
+    def _next_version(self, spark: SparkSession) -> int:
+        """One past every version folder present, complete or not, so a new
+        version never lands on (and never replaces) an existing folder."""
+        if not snapshots.exists(spark, self.root):
+            return 0
+        fs, p = self._fs(spark)
+        seen = [int(st.getPath().getName()[2:]) for st in fs.listStatus(p)
+                if st.getPath().getName().startswith("v=")]
+        return (max(seen) + 1) if seen else 0
+
     def reset(self, spark: SparkSession) -> None:
-        """Replace the table with an empty one (a missing table is fine)."""
-        vs = self.versions(spark)
-        k = (vs[-1] + 1) if vs else 0
+        """Replace the table with an empty one (a missing table is fine).
+
+        The empty table is a new version; earlier versions stay on disk."""
+        k = self._next_version(spark)
         empty = spark.createDataFrame([], counter_ops.COUNTERS_SCHEMA)
         empty.write.mode("overwrite").parquet(f"{self._path(k)}/counters")
         spark.createDataFrame([], LEDGER_SCHEMA).write.mode("overwrite").parquet(f"{self._path(k)}/ledger")
 
     def load(self, spark: SparkSession, counters: DataFrame) -> None:
         """Start the table from existing counters (widened to 64 bits), empty ledger."""
-        vs = self.versions(spark)
-        k = (vs[-1] + 1) if vs else 0
+        k = self._next_version(spark)
         counter_ops.widen(counters).write.mode("overwrite").parquet(f"{self._path(k)}/counters")
         spark.createDataFrame([], LEDGER_SCHEMA).write.mode("overwrite").parquet(f"{self._path(k)}/ledger")
 
@@ -75,8 +85,6 @@ class CounterTable:
         Returns the version written.  Counter rows are joined with the summed
         new deltas (one shuffle on tags); the ledger grows by the new units.
         """
-        vs = self.versions(spark)
-        k = vs[-1] if vs else None
         stored = self.read(spark)
         ledger = self.ledger(spark)
         fresh = deltas.join(ledger, "unit", "left_anti").persist()
@@ -84,7 +92,7 @@ class CounterTable:
             summed = counter_ops.sum_deltas(fresh.select("tags", "delta"))
             merged = counter_ops.merge(stored, summed)
             units = ledger.unionByName(fresh.select("unit").distinct())
-            nxt = 0 if k is None else k + 1
+            nxt = self._next_version(spark)
             merged.write.mode("overwrite").parquet(f"{self._path(nxt)}/counters")
             units.write.mode("overwrite").parquet(f"{self._path(nxt)}/ledger")
             return nxt
