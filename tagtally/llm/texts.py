@@ -45,3 +45,8 @@ def labelled_sample(docs: DataFrame, marks: DataFrame, label: str, per_class: in
         chosen = part if chosen is None else chosen.unionByName(part)
     texts = docs.select(F.col("doc_id").alias("id"), F.col("text").cast("binary").alias("text"))
     return texts.join(F.broadcast(chosen), "id").select("id", "text", "label")
+
+
+def hinted(table: DataFrame, most_rows: int = 100_000) -> DataFrame:
+    """The table with a broadcast hint if it has at most ``most_rows`` rows, else as it is."""
+    return F.broadcast(table) if table.limit(most_rows + 1).count() <= most_rows else table
