@@ -58,7 +58,10 @@ def with_doc(df: DataFrame, value: str = "value", name: str = "doc") -> DataFram
     by substitution).  Producing it from a one-row ``inline`` (a Generate)
     makes it an attribute that filters cannot be pushed below, so each line
     is parsed once.
+
+    A repeated key is legal JSON; as in most parsers its last value counts.
     """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parts = F.struct(_as_array(F.col(value)).alias("_arr"), _member_ok(F.col(value)).alias("_member_ok"))
     parsed = df.select("*", F.inline(F.array(parts)))
     return (parsed.withColumn(name, _single(F.col("_arr"), F.col("_member_ok")))

@@ -15,7 +15,12 @@ def parse_created_at(created_at: Column) -> Column:
     """UTC timestamp of ``created_at``; NULL when missing or in another format."""
     ok = F.coalesce(created_at.rlike(CREATED_AT_PATTERN), F.lit(False))
     body = F.substring(created_at, 5, 1 << 30)
-    return F.when(ok, F.try_to_timestamp(body, F.lit("MMM dd HH:mm:ss +0000 yyyy")))
+    return F.when(ok, F.try_to_timestamp(body, F.lit("MMM dd HH:mm:ss Z yyyy")))
+
+
+def utc_hour(moment: Column) -> Column:
+    """Start of the hour in UTC, whatever the session's time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_micros(moment) / F.lit(3_600_000_000)) * 3600)
 
 
 def seconds_between(later: Column, earlier: Column) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tagtally.functions.tags import is_tag
 from tagtally.functions.text import space_tokens
+from tagtally.functions.times import utc_hour
 from tagtally.operators import feed as feed_ops
 from tagtally.operators.tracks import distinct_tracks
 from tagtally.plans.inputs import Inputs
@@ -124,12 +125,12 @@ def untracked_hashtags_top(spark: SparkSession, tables_dir: str, k: int = 20) ->
 def validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected lines per hour of arrival and reason."""
     rejected = feed_ops.rejected_lines(Inputs(spark, tables_dir).feed)
-    return (rejected.groupBy(F.date_trunc("hour", "arrival_ts").alias("hour"), "reason")
+    return (rejected.groupBy(utc_hour(F.col("arrival_ts")).alias("hour"), "reason")
             .agg(F.count(F.lit(1)).alias("lines")))
 
 
 def language_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid posts per hour of arrival and declared language (NULL groups the rest)."""
     posts = feed_ops.parse_posts(Inputs(spark, tables_dir).feed)
-    return (posts.groupBy(F.date_trunc("hour", "arrival_ts").alias("hour"), "lang")
+    return (posts.groupBy(utc_hour(F.col("arrival_ts")).alias("hour"), "lang")
             .agg(F.count(F.lit(1)).alias("posts")))

@@ -10,7 +10,7 @@ from tagtally.plans.inputs import Inputs
 from tagtally.sources.workspace import shared_root
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Smallest-label propagation: (node, component = smallest node in its component).
 
     ``nodes`` has column ``node``; ``edges`` has ``src``/``dst`` (undirected).
@@ -20,15 +20,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     shared_root(nodes.sparkSession)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         offers = both.join(labels.withColumnRenamed("node", "src"), "src").select(F.col("dst").alias("node"), "label")
         new = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
         changed = (new.alias("n").join(labels.alias("o"), "node")
                    .where(F.col("n.label") != F.col("o.label")).limit(1).count())
         labels = new
         if changed == 0:
-            break
-    return labels.select("node", F.col("label").alias("component"))
+            return labels.select("node", F.col("label").alias("component"))
 
 
 def tag_cooccurrence_communities(spark: SparkSession, tables_dir: str, min_lines: int = 5) -> DataFrame:

@@ -41,14 +41,13 @@ QUARANTINE_SCHEMA = T.StructType(list(LANDED_SCHEMA.fields) + [
 def feed_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The feed table read as a stream, with its explicit schema."""
     return (spark.readStream.schema(tables.FEED_LINES_SCHEMA)
-            .option("pathGlobFilter", "feed_lines.parquet")
             .option("maxFilesPerTrigger", str(max_files_per_trigger or 1000))
-            .parquet(tables_dir))
+            .parquet(tables.stream_path(tables_dir, "feed_lines")))
 
 
 def run_count_job(spark: SparkSession, lines: DataFrame, inp: Inputs, root: str,
                   preview: bool = True) -> TagCountJob:
-    job = TagCountJob(f"{root}/job", inp.tracks, inp.tracks_df, preview=preview)
+    job = TagCountJob(f"{root}/job", inp.tracks, inp.tracks_df, preview=preview, hold=True)
     count_stream(lines, job, f"{root}/checkpoint").awaitTermination()
     job.finish(spark)
     return job
@@ -88,7 +87,7 @@ def _commit_batches(table: CounterTable):
     def commit(df: DataFrame, epoch_id: int) -> None:
         if df.isEmpty():
             return
-        deltas = df.select(F.col("batch_id").cast("string").alias("unit"), F.col("topic").alias("tags"),
+        deltas = df.select(F.concat_ws(":", "batch_id", "topic").alias("unit"), F.col("topic").alias("tags"),
                            F.col("hashtag_count").cast("bigint").alias("delta"))
         table.commit(df.sparkSession, deltas)
     return commit
@@ -96,7 +95,7 @@ def _commit_batches(table: CounterTable):
 
 def counter_commit_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the counting job's per-batch deltas into the stored counters, then
-    replay every batch; the ledger of committed batch ids makes the replay a no-op."""
+    replay every batch; the ledger of committed batches and topics makes the replay a no-op."""
     inp = Inputs(spark, tables_dir)
     root = run_folder(spark, "counter_commit_replay")
     job = run_count_job(spark, feed_stream(spark, tables_dir), inp, f"{root}/count", preview=False)
@@ -150,7 +149,7 @@ def counter_consumer(spark: SparkSession, tables_dir: str, start_ts=None) -> Dat
 def message_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The count-record log read as a stream with its explicit schema."""
     return (spark.readStream.schema(tables.COUNT_MESSAGES_SCHEMA)
-            .option("pathGlobFilter", "count_messages.parquet").parquet(tables_dir))
+            .parquet(tables.stream_path(tables_dir, "count_messages")))
 
 
 def read_topic_messages_stream(spark: SparkSession, tables_dir: str, topics: list[str] | None = None,
@@ -267,7 +266,7 @@ class CheckedPublisher:
         counts = tag_ops.batch_tag_counts(tag_ops.occurrences(fwd, self.tracks, self.tracks_df))
         msgs = counts.select("batch_id", tag_to_topic(F.col("hashtag")).alias("topic"),
                              encode_count(F.col("hashtag_count")).alias("value")).persist()
-        bad = [r["topic"] for r in msgs.where(~topic_is_valid(F.col("topic"))).select("topic").distinct().limit(5).collect()]
+        bad = [r["topic"] for r in msgs.where(~topic_is_valid(F.col("topic"))).select("topic").distinct().collect()]
         if bad:
             msgs.unpersist()
             raise ValueError(f"broker refused topics {bad}")

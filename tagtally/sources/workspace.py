@@ -7,6 +7,7 @@ Each run gets its own fresh sub-folder, so nothing is ever deleted.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -19,16 +20,16 @@ class MissingCheckpointDir(RuntimeError):
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as the session names it.
 
-    When the session names none, the job falls back to a folder inside the
-    session's warehouse directory (shared storage on a cluster) and makes it
-    the checkpoint folder, so ``DataFrame.checkpoint`` works as well.
+    When a session on one machine names none, a folder inside its warehouse
+    directory becomes the checkpoint folder.  On a cluster that folder could lie
+    on each machine's own disk, so there the job stops with an error.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        if not warehouse:
+        if not warehouse or not re.match(r"local(\[|$)", spark.sparkContext.master):
             raise MissingCheckpointDir(
                 "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder")
         spark.sparkContext.setCheckpointDir(f"{warehouse.rstrip('/')}/_tagtally_checkpoints")

@@ -1,8 +1,7 @@
 """The consumer: add every published count to its topic's counter, once.
 
 Records are read as a stream with an explicit schema; landing copies of a
-record (same topic, partition, offset) are dropped with a watermark on
-the broker timestamp.  Each micro-batch is one commit unit of the counter
+record (same topic, partition, offset) are dropped.  Each micro-batch is one commit unit of the counter
 table (``<run>:<epoch>``), so a retried micro-batch adds nothing twice;
 rejected payloads go to ``rejected/epoch=<n>`` with their reason.
 """
@@ -27,16 +26,21 @@ REJECTED_SCHEMA = T.StructType([
 
 
 def chosen_records(records: DataFrame, topics: list[str] | None = None, pattern: str | None = None,
-                   start_ts=None, delay: str = "1 hour") -> DataFrame:
-    """Stream of distinct records of the chosen topics from ``start_ts`` on."""
+                   start_ts=None, delay: str | None = None) -> DataFrame:
+    """Stream of distinct records of the chosen topics from ``start_ts`` on.
+
+    A ``delay`` bounds the state by a watermark on the broker timestamp and
+    drops records that come later than that; without one none is dropped.
+    """
     if topics is not None:
         records = records.where(F.col("topic").isin(list(topics)) if topics else F.lit(False))
     if pattern is not None:
         records = records.where(F.col("topic").rlike(f"^(?:{pattern})\\z"))
     if start_ts is not None:
         records = records.where(F.col("published_ts") >= F.lit(start_ts).cast("timestamp"))
-    return (records.withWatermark("published_ts", delay)
-            .dropDuplicates(["topic", "partition", "offset", "published_ts"]))
+    if delay is not None:
+        records = records.withWatermark("published_ts", delay)
+    return records.dropDuplicates(["topic", "partition", "offset", "published_ts"])
 
 
 class ConsumerJob:
@@ -51,10 +55,10 @@ class ConsumerJob:
 
     def __call__(self, records: DataFrame, epoch_id: int) -> None:
         spark = records.sparkSession
-        if records.isEmpty():
-            return
         records = records.persist()
         try:
+            if records.isEmpty():
+                return
             problem = payload_problem(F.col("value"))
             rejected = records.select("topic", "partition", "offset", "value", problem.alias("reason")) \
                 .where(F.col("reason").isNotNull())

@@ -16,7 +16,7 @@ kind='mark' (last published batch).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,6 +26,7 @@ from tagtally.operators import tags as tag_ops
 from tagtally.operators.feed import forwarded
 from tagtally.operators.tracks import TrackSet
 from tagtally.streaming import snapshots
+from tagtally.streaming.landing import deduplicated
 
 STATE_SCHEMA = T.StructType([
     T.StructField("kind", T.StringType()),
@@ -59,12 +60,14 @@ class TagCountJob:
     """
 
     def __init__(self, root: str, tracks: TrackSet | None, tracks_df: DataFrame | None = None,
-                 preview: bool = True, preview_rows: int = 20):
+                 preview: bool = True, preview_rows: int = 20, hold: bool = False):
+        """With ``hold`` nothing is published before ``finish``, so input may come in any order."""
         self.root = root
         self.tracks = tracks
         self.tracks_df = tracks_df
         self.preview = preview
         self.preview_rows = preview_rows
+        self.hold = hold
 
     @property
     def published_root(self) -> str:
@@ -111,7 +114,7 @@ class TagCountJob:
                    ).persist()
         try:
             hi = pending.agg(F.max("batch_id")).first()[0]
-            cutoff = None if hi is None else (hi if final else hi - 1)
+            cutoff = hi if final else None if hi is None or self.hold else hi - 1
             ready = pending.where(F.col("batch_id") <= F.lit(cutoff)) if cutoff is not None else pending.limit(0)
             seen = (prev.where(F.col("kind") == "seen").select("hashtag", F.col("batch_id").alias("first_batch"))
                     .unionByName(tag_ops.first_seen(ready.where(F.col("hashtag").isNotNull()))
@@ -142,15 +145,15 @@ class TagCountJob:
             lines.unpersist()
 
     def _show(self, spark: SparkSession, epoch: int) -> None:
-        """Console preview: the newest batch of the epoch, its first rows in tag order."""
+        """Console preview: the first rows of each batch of the epoch, in tag order."""
         df = spark.read.schema(PUBLISHED_SCHEMA).parquet(snapshots.epoch_path(self.published_root, epoch))
-        last = df.agg(F.max("batch_id")).first()[0]
-        if last is None:
-            return
-        start = spark.range(1).select(batch_start(F.lit(last)).alias("t")).first()["t"]
-        print(f"----------- batch {last} ({start}) -----------")
-        (df.where(F.col("batch_id") == last).orderBy("hashtag")
-         .select("hashtag", "hashtag_count").show(self.preview_rows, truncate=False))
+        first = df.withColumn("place", F.row_number().over(Window.partitionBy("batch_id").orderBy("hashtag")))
+        rows = (first.where(F.col("place") <= self.preview_rows).orderBy("batch_id", "hashtag")
+                .select("batch_id", "place", "hashtag", "hashtag_count", batch_start(F.col("batch_id")).alias("start")))
+        for r in rows.toLocalIterator():
+            if r["place"] == 1:
+                print(f"----------- batch {r['batch_id']} ({r['start']}) -----------")
+            print(f"{r['hashtag']}\t{r['hashtag_count']}")
 
     def finish(self, spark: SparkSession) -> None:
         """Publish batches still pending, once the input is known to be complete."""
@@ -164,13 +167,13 @@ class TagCountJob:
 
 
 def count_stream(lines: DataFrame, job: TagCountJob, checkpoint: str, available_now: bool = True,
-                 processing_time: str = "20 seconds", dedup_delay: str = "1 hour"):
+                 processing_time: str = "20 seconds", dedup_delay: str | None = None):
     """Start the counting job over a stream of feed lines.
 
-    Copies of a line (same line_id and arrival time) are dropped by Spark's
-    streaming de-duplication, whose state the watermark keeps bounded.
+    Copies of a line (same line_id and arrival time) are dropped; see
+    ``landing.deduplicated`` for the delay.
     """
-    deduped = lines.withWatermark("arrival_ts", dedup_delay).dropDuplicates(["line_id", "arrival_ts"])
+    deduped = deduplicated(lines, dedup_delay)
     writer = deduped.writeStream.foreachBatch(job).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()

@@ -31,7 +31,7 @@ def isolate_batch_errors(fn: Callable[[DataFrame, int], None], quarantine_root:
         except Exception as exc:
             if on_error == "fail":
                 raise
-            message = f"{type(exc).__name__}: {exc}".splitlines()[0][:1000]
+            message = f"{type(exc).__name__}: {exc}"
             log.warning("micro-batch %s quarantined: %s", epoch_id, message)
             bad = df.withColumn("error", F.lit(message)).withColumn("epoch", F.lit(int(epoch_id)).cast("bigint"))
             snapshots.write(bad, quarantine_root, int(epoch_id))

@@ -37,9 +37,15 @@ REJECTED_SCHEMA = T.StructType([
 ])
 
 
-def deduplicated(lines: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """Streaming de-duplication of line copies, with state bounded by a watermark."""
-    return lines.withWatermark("arrival_ts", delay).dropDuplicates(["line_id", "arrival_ts"])
+def deduplicated(lines: DataFrame, delay: str | None = None) -> DataFrame:
+    """Streaming de-duplication of line copies.
+
+    Every line is kept, however late or out of order it comes; the state then
+    holds the id of each line.  A ``delay`` bounds the state by a watermark, at
+    the price of dropping lines that come later than that.
+    """
+    lines = lines if delay is None else lines.withWatermark("arrival_ts", delay)
+    return lines.dropDuplicates(["line_id", "arrival_ts"])
 
 
 class LandingJob:
@@ -57,16 +63,17 @@ class LandingJob:
         return f"{self.root}/rejected"
 
     def __call__(self, lines: DataFrame, epoch_id: int) -> None:
-        if lines.isEmpty():
-            return
         checked = with_doc(lines).persist()
         try:
+            if checked.isEmpty():
+                return
             ok = is_post(F.col("doc"))
             accepted = checked.where(ok).select("line_id", "arrival_ts", "user_id", "value",
                                                 batch_of(F.col("arrival_ts")).alias("batch_id"))
             rejected = checked.where(~ok).select("line_id", "arrival_ts", "value",
                                                  rejection_reason(F.col("doc")).alias("reason"))
-            snapshots.write(accepted.repartition("batch_id"), self.accepted_root, int(epoch_id),
+            # Rebalancing gathers each batch in few files, and splits one that is too large for a task.
+            snapshots.write(accepted.hint("rebalance", "batch_id"), self.accepted_root, int(epoch_id),
                             partition_by=["batch_id"])
             snapshots.write(rejected, self.rejected_root, int(epoch_id))
         finally:
@@ -96,10 +103,10 @@ class RelayJob:
         return f"{self.root}/dropped"
 
     def __call__(self, lines: DataFrame, epoch_id: int) -> None:
-        if lines.isEmpty():
-            return
         lines = lines.persist()
         try:
+            if lines.isEmpty():
+                return
             fwd = feed_ops.forwarded(lines, self.tracks, self.tracks_df).select(
                 "line_id", "arrival_ts", F.col("relay_user_id").alias("user_id"), "value")
             snapshots.write(fwd, self.forwarded_root, int(epoch_id))

@@ -62,4 +62,5 @@ def read_all(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     if not epochs:
         return spark.createDataFrame([], schema)
     paths = [epoch_path(root, e) for e in epochs]
-    return spark.read.schema(schema).parquet(*paths)
+    # The base path makes epoch a partition column beside any that the epochs have themselves.
+    return spark.read.schema(schema).option("basePath", root).parquet(*paths).select(*schema.fieldNames())
