@@ -179,6 +179,28 @@ FROM counters c FULL JOIN s ON c.tags = s.tags"""
 COUNTER_OVERFLOW_CHECK_SQL = "SELECT * FROM (" + UPSERT_COUNTERS_SQL + """
 ) WHERE count IS NOT NULL AND (count > 2147483647 OR count < -2147483648)"""
 
+RECONCILE_PRODUCER_RUNS_SQL = MESSAGE_CTES + """
+SELECT CAST(floor(epoch_us(published_ts) / 20000000) AS BIGINT) - 1 AS batch_id, topic, max(delta) AS hashtag_count
+FROM deltas WHERE delta BETWEEN 0 AND 2147483647 GROUP BY ALL"""
+
+WITHDRAW_DELETED_POSTS_SQL = FEED_CTES + """
+SELECT line_id, arrival_ts, value FROM posts WHERE post_id IS NULL OR post_id NOT IN (
+  SELECT TRY_CAST(json_extract(js, '$.delete.status.id') AS BIGINT) FROM checked
+  WHERE json_type(js, '$.delete.status.id') IN ('BIGINT', 'UBIGINT')
+    AND TRY_CAST(json_extract(js, '$.delete.status.id') AS BIGINT) IS NOT NULL)"""
+
+BACKFILL_NEW_TRACKS_SQL = FEED_CTES + """
+, starts AS (
+  SELECT track AS tags, min(added_ts) AS start FROM tracks WHERE track IS NOT NULL
+  GROUP BY track HAVING count(*) = count(added_ts)
+), missed AS (
+  SELECT s.tags, count(*) AS n FROM occ JOIN lines USING (line_id) JOIN starts s ON occ.hashtag = '#' || s.tags
+  WHERE lines.arrival_ts < s.start GROUP BY s.tags
+)
+SELECT coalesce(c.tags, m.tags) AS tags, coalesce(n, 0) AS missed,
+       CASE WHEN c.tags IS NULL THEN n ELSE CAST(c.count AS BIGINT) + coalesce(n, 0) END AS count
+FROM counters c FULL JOIN missed m ON c.tags = m.tags"""
+
 
 def oracle_queries() -> dict[str, str]:
     return {
@@ -210,4 +232,7 @@ def oracle_queries() -> dict[str, str]:
         "probe_counters": PROBE_COUNTERS_SQL,
         "upsert_counters": UPSERT_COUNTERS_SQL,
         "counter_overflow_check": COUNTER_OVERFLOW_CHECK_SQL,
+        "reconcile_producer_runs": RECONCILE_PRODUCER_RUNS_SQL,
+        "withdraw_deleted_posts": WITHDRAW_DELETED_POSTS_SQL,
+        "backfill_new_tracks": BACKFILL_NEW_TRACKS_SQL,
     }

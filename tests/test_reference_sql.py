@@ -2,7 +2,7 @@
 
 import pytest
 
-from tagtally.plans import author_jobs, feed_jobs, message_jobs, tag_jobs, timing_jobs
+from tagtally.plans import author_jobs, feed_jobs, message_jobs, repair_jobs, tag_jobs, timing_jobs
 from tagtally.plans.oracles import oracle_queries
 from tests.compare import diff, duck_rows, spark_rows
 
@@ -35,6 +35,9 @@ JOBS = {
     "probe_counters": message_jobs.probe_counters,
     "upsert_counters": message_jobs.upsert_counters,
     "counter_overflow_check": message_jobs.counter_overflow_check,
+    "reconcile_producer_runs": repair_jobs.reconcile_producer_runs,
+    "withdraw_deleted_posts": repair_jobs.withdraw_deleted_posts,
+    "backfill_new_tracks": repair_jobs.backfill_new_tracks,
 }
 
 
