@@ -96,6 +96,20 @@ def zero_filled(sparse: DataFrame, seen: DataFrame, first_batch: int, last_batch
                     F.coalesce(F.col("hashtag_count"), F.lit(0)).cast("bigint").alias("hashtag_count")))
 
 
+def filled_gaps(sparse: DataFrame, last_batch: int) -> DataFrame:
+    """Sparse counts with a 0 for every later batch, up to ``last_batch``, in which the tag does not occur.
+
+    Each count is repeated as zeros until the tag's next one, so the counts are
+    computed once and need no join.
+    """
+    following = F.lead("batch_id").over(Window.partitionBy("hashtag").orderBy("batch_id"))
+    spans = sparse.withColumn("until", F.coalesce(following - 1, F.lit(last_batch).cast("bigint")))
+    return (spans.withColumnRenamed("batch_id", "counted")
+            .select("*", F.explode(F.sequence("counted", "until")).alias("batch_id"))
+            .select("batch_id", "hashtag",
+                    F.when(F.col("batch_id") == F.col("counted"), F.col("hashtag_count")).otherwise(0).alias("hashtag_count")))
+
+
 def running_totals(with_zeros: DataFrame) -> DataFrame:
     """Adds running_count: the tag's sum over all batches up to this one."""
     w = Window.partitionBy("hashtag").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
@@ -124,6 +138,17 @@ def preview_rows(with_zeros: DataFrame, n: int = 20) -> DataFrame:
             .select("batch_id", "hashtag", "hashtag_count"))
 
 
+def print_batches(counts: DataFrame, n: int = 20) -> None:
+    """Print each batch's start and its first n count rows, in tag order."""
+    shown = None
+    rows = preview_rows(counts, n).orderBy("batch_id", "hashtag")
+    for row in batch_starts(rows).toLocalIterator():
+        if row["batch_id"] != shown:
+            shown = row["batch_id"]
+            print(f"----------- batch {shown} ({row['batch_start']}) -----------")
+        print(f"{row['hashtag']}\t{row['hashtag_count']}")
+
+
 def per_minute(occ: DataFrame) -> DataFrame:
     """Occurrences per minute of arrival."""
     return (occ.groupBy(F.date_trunc("minute", "arrival_ts").alias("minute"), "hashtag")

@@ -11,6 +11,7 @@ from tagtally.functions.times import utc_hour
 from tagtally.operators import feed as feed_ops
 from tagtally.operators.tracks import distinct_tracks
 from tagtally.plans.inputs import Inputs
+from tagtally.sources.workspace import written
 
 
 def valid_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -19,8 +20,8 @@ def valid_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rejected_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every other line, with the reason: not_json, not_object or missing_keys."""
-    return feed_ops.rejected_lines(Inputs(spark, tables_dir).feed)
+    """Every other line, with the reason (not_json, not_object or missing_keys), written to a quarantine table."""
+    return written(feed_ops.rejected_lines(Inputs(spark, tables_dir).feed), "rejected_feed_lines")
 
 
 def parse_posts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ from tagtally.operators import counters as counter_ops
 from tagtally.operators import messages as msg_ops
 from tagtally.plans.inputs import Inputs
 from tagtally.plans.tag_jobs import feed_totals
+from tagtally.sources.workspace import run_folder, written
+from tagtally.streaming.counters import CounterTable
 
 
 def consumer_start(inp: Inputs):
@@ -22,8 +24,8 @@ def message_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rejected_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Count records whose payload is not a usable count, with the reason."""
-    return msg_ops.rejected_messages(Inputs(spark, tables_dir).messages)
+    """Count records whose payload is not a usable count, with the reason, written to a quarantine table."""
+    return written(msg_ops.rejected_messages(Inputs(spark, tables_dir).messages), "rejected_messages")
 
 
 def total_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,9 +104,19 @@ def merged_counters(inp: Inputs) -> DataFrame:
     return counter_ops.merge(inp.counters, deltas)
 
 
-def upsert_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Counters after adding every accepted record: update, insert, keep the rest."""
-    return merged_counters(Inputs(spark, tables_dir))
+def upsert_counters(spark: SparkSession, tables_dir: str, counter_table: str | None = None) -> DataFrame:
+    """Add every accepted record to the counter table in one commit: update, insert, keep the rest.
+
+    ``counter_table`` names the folder of a counter table to update, which takes
+    each record once; without it, a new one starts from the stored counters.
+    """
+    inp = Inputs(spark, tables_dir)
+    table = CounterTable(counter_table or run_folder(spark, "upsert_counters"))
+    if not table.versions(spark):
+        table.load(spark, inp.counters)
+    table.commit(spark, msg_ops.message_deltas(inp.messages).withColumn(
+        "unit", F.concat_ws(":", "tags", "partition", "offset")))
+    return table.read(spark)
 
 
 def counter_overflow_check(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -48,10 +48,8 @@ def tag_volume_forecast(spark: SparkSession, tables_dir: str, horizon: int = HOR
     inp = Inputs(spark, tables_dir)
     if inp.span is None:
         return spark.createDataFrame([], "hashtag string, batch_id bigint, forecast double, level double, slope double")
-    lo, hi = inp.span
-    sparse = _sparse(inp)
-    series = tag_ops.zero_filled(sparse, tag_ops.first_seen(sparse), lo, hi)
-    return forecast_counts(series, hi, horizon=horizon)
+    last = inp.span[1]
+    return forecast_counts(tag_ops.filled_gaps(_sparse(inp), last), last, horizon=horizon)
 
 
 # Character n-gram sizes and hashed feature width for the language identifier.

@@ -16,7 +16,7 @@ from tagtally.operators import counters as counter_ops
 from tagtally.operators import feed as feed_ops
 from tagtally.operators import tags as tag_ops
 from tagtally.plans.inputs import Inputs
-from tagtally.sources.workspace import run_folder
+from tagtally.sources.workspace import run_folder, written
 from tagtally.streaming.counters import CounterTable
 
 
@@ -36,7 +36,7 @@ def withdraw_deleted_posts(spark: SparkSession, tables_dir: str, folder: str | N
     ``folder`` is a new folder for ``landed`` and ``totals``.
     """
     inp = Inputs(spark, tables_dir)
-    folder = folder or run_folder(spark, "withdraw-deleted-posts")
+    folder = folder or run_folder(spark, "withdraw_deleted_posts")
     without_withdrawn(inp.feed).write.parquet(f"{folder}/landed")
     landed = spark.read.parquet(f"{folder}/landed")
     occurrences = tag_ops.occurrences(feed_ops.forwarded(landed, inp.tracks, inp.tracks_df), inp.tracks, inp.tracks_df)
@@ -66,7 +66,7 @@ def backfill_new_tracks(spark: SparkSession, tables_dir: str, counter_table: str
     commit, which notes each track, so that another run adds none of them again.
     """
     inp = Inputs(spark, tables_dir)
-    table = CounterTable(counter_table or run_folder(spark, "backfill-new-tracks"))
+    table = CounterTable(counter_table or run_folder(spark, "backfill_new_tracks"))
     if not table.versions(spark):
         table.load(spark, inp.counters)
     missed = missed_counts(inp).checkpoint()
@@ -88,8 +88,6 @@ def clean_counts(messages: DataFrame) -> DataFrame:
             .groupBy("batch_id", "topic").agg(F.max("delta").alias("hashtag_count")))
 
 
-def reconcile_producer_runs(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
-    """The clean count log, written to ``folder`` (a new one)."""
-    folder = folder or run_folder(spark, "reconcile-producer-runs")
-    clean_counts(Inputs(spark, tables_dir).messages).write.parquet(folder)
-    return spark.read.parquet(folder)
+def reconcile_producer_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean count log of all producers, written to a new folder."""
+    return written(clean_counts(Inputs(spark, tables_dir).messages), "reconcile_producer_runs")

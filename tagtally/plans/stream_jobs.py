@@ -220,9 +220,8 @@ def backfill_messages(inp: Inputs) -> DataFrame:
     """Per-batch tag messages for every batch of the span, with zeros."""
     if inp.span is None:
         return inp.spark.createDataFrame([], "batch_id bigint, topic string, value binary")
-    lo, hi = inp.span
     sparse = tag_ops.batch_tag_counts(tag_ops.occurrences(inp.forwarded(), inp.tracks, inp.tracks_df))
-    rows = tag_ops.zero_filled(sparse, tag_ops.first_seen(sparse), lo, hi)
+    rows = tag_ops.filled_gaps(sparse, inp.span[1])
     # An explicit partition count: the rows are few but fan out into many
     # (batch, topic) files, so the write should use every core, and AQE must
     # not coalesce it into a single task.

@@ -12,6 +12,7 @@ from tagtally.operators import tags as tag_ops
 from tagtally.operators import tracks as track_ops
 from tagtally.operators.feed import forwarded as forwarded_lines, is_english, once_per_line
 from tagtally.plans.inputs import Inputs
+from tagtally.sources.workspace import written
 
 # Topic that batch_json_messages publishes to unless told otherwise.
 DEFAULT_BATCH_TOPIC = "tag-counts"
@@ -29,8 +30,7 @@ def _with_zeros(inp: Inputs) -> DataFrame:
     sparse = _sparse(inp)
     if inp.span is None:
         return sparse.limit(0)
-    lo, hi = inp.span
-    return tag_ops.zero_filled(sparse, tag_ops.first_seen(sparse), lo, hi)
+    return tag_ops.filled_gaps(sparse, inp.span[1])
 
 
 def track_tag_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,8 +70,10 @@ def top_tags_overall(spark: SparkSession, tables_dir: str, k: int = 10) -> DataF
 
 
 def preview_batch_counts(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
-    """The first n count rows of each batch in tag order, as the console preview shows."""
-    return tag_ops.preview_rows(_with_zeros(Inputs(spark, tables_dir)), n)
+    """Print the first n count rows of each batch, in tag order, and return them."""
+    rows = written(tag_ops.preview_rows(_with_zeros(Inputs(spark, tables_dir)), n), "preview_batch_counts")
+    tag_ops.print_batches(rows, n)
+    return rows
 
 
 def tag_counts_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class MissingCheckpointDir(RuntimeError):
@@ -40,3 +40,10 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the shared root."""
     return f"{shared_root(spark)}/tagtally/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def written(table: DataFrame, job: str) -> DataFrame:
+    """The table, written to a new folder of ``job`` and read back from there."""
+    folder = run_folder(table.sparkSession, job)
+    table.write.parquet(folder)
+    return table.sparkSession.read.schema(table.schema).parquet(folder)

@@ -16,12 +16,12 @@ kind='mark' (last published batch).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tagtally.functions.payloads import encode_count
-from tagtally.functions.tags import batch_of, batch_start, tag_to_topic
+from tagtally.functions.tags import batch_of, tag_to_topic
 from tagtally.operators import tags as tag_ops
 from tagtally.operators.feed import forwarded
 from tagtally.operators.tracks import TrackSet
@@ -145,15 +145,9 @@ class TagCountJob:
             lines.unpersist()
 
     def _show(self, spark: SparkSession, epoch: int) -> None:
-        """Console preview: the first rows of each batch of the epoch, in tag order."""
-        df = spark.read.schema(PUBLISHED_SCHEMA).parquet(snapshots.epoch_path(self.published_root, epoch))
-        first = df.withColumn("place", F.row_number().over(Window.partitionBy("batch_id").orderBy("hashtag")))
-        rows = (first.where(F.col("place") <= self.preview_rows).orderBy("batch_id", "hashtag")
-                .select("batch_id", "place", "hashtag", "hashtag_count", batch_start(F.col("batch_id")).alias("start")))
-        for r in rows.toLocalIterator():
-            if r["place"] == 1:
-                print(f"----------- batch {r['batch_id']} ({r['start']}) -----------")
-            print(f"{r['hashtag']}\t{r['hashtag_count']}")
+        """Console preview of each batch of the epoch."""
+        published = spark.read.schema(PUBLISHED_SCHEMA).parquet(snapshots.epoch_path(self.published_root, epoch))
+        tag_ops.print_batches(published, self.preview_rows)
 
     def finish(self, spark: SparkSession) -> None:
         """Publish batches still pending, once the input is known to be complete."""

@@ -6,7 +6,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tagtally.plans import graph_jobs, repair_jobs, tag_jobs
+from tagtally.plans import graph_jobs, message_jobs, repair_jobs, tag_jobs
 from tagtally.plans.inputs import Inputs
 from tests.compare import spark_rows
 from tests.model import Model, as_long
@@ -61,3 +61,15 @@ def test_totals_of_the_remaining_feed_are_written(spark, sf001, tmp_path):
 def test_missed_counts_are_added_once(spark, sf001, tmp_path):
     first = spark_rows(repair_jobs.backfill_new_tracks(spark, sf001, f"{tmp_path}/table"))
     assert spark_rows(repair_jobs.backfill_new_tracks(spark, sf001, f"{tmp_path}/table")) == first
+
+
+def test_records_are_added_to_a_counter_table_once(spark, sf001, tmp_path):
+    first = spark_rows(message_jobs.upsert_counters(spark, sf001, f"{tmp_path}/table"))
+    assert spark_rows(message_jobs.upsert_counters(spark, sf001, f"{tmp_path}/table")) == first
+
+
+def test_preview_prints_every_batch(spark, sf001, capsys):
+    rows = tag_jobs.preview_batch_counts(spark, sf001).collect()
+    printed = capsys.readouterr().out
+    assert printed.count("- batch ") == len({r["batch_id"] for r in rows})
+    assert printed.count("\t") == len(rows)
