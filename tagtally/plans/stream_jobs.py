@@ -18,6 +18,7 @@ from tagtally.operators import counters as counter_ops
 from tagtally.operators import feed as feed_ops
 from tagtally.operators import messages as msg_ops
 from tagtally.operators import tags as tag_ops
+from tagtally.operators.redelivery import kept_first_deliveries
 from tagtally.plans.inputs import Inputs
 from tagtally.plans.message_jobs import consumer_start
 from tagtally.sources import tables
@@ -26,7 +27,7 @@ from tagtally.streaming import snapshots
 from tagtally.streaming.consumer import ConsumerJob, chosen_records
 from tagtally.streaming.counters import CounterTable
 from tagtally.streaming.counting import PUBLISHED_SCHEMA, TagCountJob, count_stream
-from tagtally.streaming.dedup import KEPT_SCHEMA, keep_first_deliveries
+from tagtally.streaming.dedup import KEPT_SCHEMA
 from tagtally.streaming.event_time import EventTimeCountJob
 from tagtally.streaming.guard import isolate_batch_errors
 from tagtally.streaming.landing import LANDED_SCHEMA, LandingJob, RelayJob, deduplicated, run_foreach_batch
@@ -165,14 +166,17 @@ def read_topic_messages_stream(spark: SparkSession, tables_dir: str, topics: lis
 
 
 def dedup_posts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid posts read as a stream, keeping the first delivery of each post per hour."""
+    """Valid posts read as a stream, keeping the first delivery of each post per hour.
+
+    The stream lands every post, in whatever order the feed's files come; the
+    rule needs the order of arrival, so it follows once the input is complete.
+    """
     root = run_folder(spark, "dedup_posts_stream")
     posts = feed_ops.decoded_posts(feed_stream(spark, tables_dir)).select("line_id", "post_id", "arrival_ts")
-    kept = keep_first_deliveries(posts)
-    q = (kept.writeStream.format("parquet").option("path", f"{root}/kept")
+    q = (posts.writeStream.format("parquet").option("path", f"{root}/landed")
          .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
-    return spark.read.schema(KEPT_SCHEMA).parquet(f"{root}/kept")
+    return kept_first_deliveries(spark.read.schema(KEPT_SCHEMA).parquet(f"{root}/landed"))
 
 
 def event_time_tag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

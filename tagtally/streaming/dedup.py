@@ -50,12 +50,13 @@ def _keep_first(window_us: int):
     return step
 
 
-def keep_first_deliveries(posts: DataFrame, window_micros: int = WINDOW_MICROS,
-                          delay: str = "1 hour") -> DataFrame:
+def keep_first_deliveries(posts: DataFrame, delay: str, window_micros: int = WINDOW_MICROS) -> DataFrame:
     """Streaming (line_id, post_id, arrival_ts) of kept deliveries.
 
     ``posts`` is a stream of valid posts with line_id, post_id, arrival_ts;
-    lines without a post id are always kept.
+    lines without a post id are always kept.  Lines that come later than
+    ``delay`` are dropped; to keep them all, land the stream and apply
+    ``operators.redelivery.kept_first_deliveries`` to the whole.
     """
     base = (posts.select("line_id", "post_id", "arrival_ts")
             .withWatermark("arrival_ts", delay)

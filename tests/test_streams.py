@@ -211,3 +211,23 @@ def test_running_totals_stream_in_complete_mode(spark, sf001):
     got = rows(spark.table("running_totals_check"))
     q.stop()
     assert got == Counter(m.totals.items())
+
+
+def feed_out_of_order(spark, monkeypatch, name, files):
+    """A feed folder whose files come one per micro-batch, in the given order."""
+    root = run_folder(spark, name)
+    for i, lines in enumerate(files):
+        spark.createDataFrame(lines, tables.FEED_LINES_SCHEMA).coalesce(1).write.parquet(f"{root}/feed/part-{i}")
+    monkeypatch.setattr(stream_jobs, "feed_stream", lambda session, _: feed_files(session, f"{root}/feed"))
+    return root
+
+
+def test_posts_far_behind_earlier_files_are_kept(spark, monkeypatch):
+    # Made-up posts for the test: the last file is five hours older than the first.
+    def line(number, hours, post_id):
+        value = post("x").replace("{", '{"id":' + str(post_id) + ",", 1) if post_id else post("x")
+        return number, T0 + dt.timedelta(hours=hours), None, value
+
+    root = feed_out_of_order(spark, monkeypatch, "test-late-posts", [
+        [line(1, 5, 7)], [line(2, 5.5, 7)], [line(3, 0.5, 7), line(4, 0, None)], [line(5, 0, 7)]])
+    assert {r["line_id"] for r in stream_jobs.dedup_posts_stream(spark, root).collect()} == {1, 4, 5}
