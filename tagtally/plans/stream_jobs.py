@@ -183,7 +183,7 @@ def event_time_tag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-minute counts by post creation time, dropping posts behind a 10-minute watermark."""
     inp = Inputs(spark, tables_dir)
     root = run_folder(spark, "event_time_tag_counts")
-    job = EventTimeCountJob(f"{root}/job", inp.tracks, inp.tracks_df)
+    job = EventTimeCountJob(f"{root}/job", inp.tracks, inp.tracks_df, hold=True)
     run_foreach_batch(deduplicated(feed_stream(spark, tables_dir)), job, f"{root}/checkpoint").awaitTermination()
     job.finish(spark)
     return job.windows(spark)

@@ -12,6 +12,8 @@ from tagtally.plans import stream_jobs
 from tagtally.sources import tables
 from tagtally.sources.workspace import run_folder
 from tagtally.streaming.counting import TagCountJob, count_stream
+from tagtally.streaming.event_time import EventTimeCountJob
+from tagtally.streaming.landing import run_foreach_batch
 from tests.compare import norm
 from tests.model import Model, batch, event_time_counts, merge_counters
 
@@ -231,3 +233,21 @@ def test_posts_far_behind_earlier_files_are_kept(spark, monkeypatch):
     root = feed_out_of_order(spark, monkeypatch, "test-late-posts", [
         [line(1, 5, 7)], [line(2, 5.5, 7)], [line(3, 0.5, 7), line(4, 0, None)], [line(5, 0, 7)]])
     assert {r["line_id"] for r in stream_jobs.dedup_posts_stream(spark, root).collect()} == {1, 4, 5}
+
+
+def test_event_time_watermark_comes_from_earlier_arrival_batches_only(spark):
+    tracks = load_tracks(spark.createDataFrame([("a",)], "track string"))
+    root = run_folder(spark, "test-event-time")
+
+    def line(number, seconds, created):
+        # Made-up posts for the test.
+        return number, T0 + dt.timedelta(seconds=seconds), None, post("x #a y a").replace("12:00:00", created)
+
+    # One arrival batch over two files, then an older one.
+    for i, lines in enumerate([[line(1, 41, "12:30:00")], [line(2, 42, "12:00:00")], [line(3, 1, "12:01:00")]]):
+        spark.createDataFrame(lines, tables.FEED_LINES_SCHEMA).coalesce(1).write.parquet(f"{root}/feed/part-{i}")
+    job = EventTimeCountJob(f"{root}/job", tracks, hold=True)
+    run_foreach_batch(feed_files(spark, f"{root}/feed"), job, f"{root}/checkpoint").awaitTermination()
+    job.finish(spark)
+    want = {(T0 + dt.timedelta(minutes=m), "#a", 1) for m in (0, 1, 30)}
+    assert {tuple(r) for r in job.windows(spark).collect()} == want
