@@ -16,31 +16,35 @@ from tagtally.operators import tags as tag_ops
 from tagtally.plans.inputs import Inputs
 from tagtally.plans.tag_jobs import _sparse
 
-# Forecast settings: trailing batches the trend is fitted on, and batches ahead.
-FIT_BATCHES = 90
+# Forecast settings: age in batches at which a count weighs a quarter of the newest, and batches ahead.
+FADE_BATCHES = 90
 HORIZON = 15
 
 
-def forecast_counts(series: DataFrame, last_batch: int, fit_batches: int = FIT_BATCHES,
+def forecast_counts(series: DataFrame, last_batch: int, fade_batches: int = FADE_BATCHES,
                     horizon: int = HORIZON) -> DataFrame:
-    """Least-squares trend per tag over its last ``fit_batches`` batches, extended
-    ``horizon`` batches past ``last_batch``; forecasts are clipped at 0.
+    """Forecast per tag for ``horizon`` batches past ``last_batch``, from all its batches.
+
+    Counts weigh less the older they are, but never nothing.  The forecast lies
+    halfway between their weighted mean and their least-squares trend (at least
+    0), so a tag that fell silent keeps a small one.
 
     ``series`` has batch_id, hashtag, hashtag_count with zeros filled in.
-    Output: hashtag, batch_id, forecast, level (trailing mean), slope.
+    Output: hashtag, batch_id, forecast, level (weighted mean), slope (of the trend).
     """
-    recent = series.where(F.col("batch_id") > F.lit(last_batch - fit_batches))
-    fit = recent.groupBy("hashtag").agg(
-        F.regr_slope("hashtag_count", "batch_id").alias("slope"),
-        F.regr_intercept("hashtag_count", "batch_id").alias("intercept"),
-        F.avg("hashtag_count").alias("level"),
-        F.count(F.lit(1)).alias("_n"))
-    slope = F.coalesce(F.col("slope"), F.lit(0.0))
-    line = F.when(F.col("_n") >= 3, F.col("intercept") + slope * F.col("batch_id")).otherwise(F.col("level"))
-    ahead = fit.select("*", F.explode(F.sequence(F.lit(last_batch + 1), F.lit(last_batch + horizon))
-                                      .cast("array<bigint>")).alias("batch_id"))
-    return ahead.select("hashtag", "batch_id", F.greatest(F.coalesce(line, F.lit(0.0)), F.lit(0.0)).alias("forecast"),
-                        F.col("level").cast("double"), slope.cast("double").alias("slope"))
+    # Batches count from the last one, which keeps the sums of squares exact.
+    x, y = F.col("batch_id") - F.lit(last_batch), F.col("hashtag_count")
+    weighted = series.select("hashtag", x.cast("double").alias("x"), y.cast("double").alias("y"),
+                             F.pow(1 - x / F.lit(float(fade_batches)), F.lit(-2.0)).alias("w"))
+    sums = weighted.groupBy("hashtag").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("w").alias("w"), F.sum(F.expr("w * x")).alias("wx"), F.sum(F.expr("w * y")).alias("wy"),
+        F.sum(F.expr("w * x * x")).alias("wxx"), F.sum(F.expr("w * x * y")).alias("wxy"))
+    slope = F.when(F.col("n") >= 3, F.expr("(w * wxy - wx * wy) / (w * wxx - wx * wx)")).otherwise(0.0)
+    fit = sums.select("hashtag", F.expr("wy / w").alias("level"), F.expr("wx / w").alias("middle"), slope.alias("slope"))
+    ahead = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("ahead"))
+    trend = F.greatest(F.col("level") + F.col("slope") * (F.col("ahead") - F.col("middle")), F.lit(0.0))
+    return ahead.select("hashtag", (F.col("ahead") + F.lit(last_batch)).cast("bigint").alias("batch_id"),
+                        ((F.col("level") + trend) / 2).alias("forecast"), "level", "slope")
 
 
 def tag_volume_forecast(spark: SparkSession, tables_dir: str, horizon: int = HORIZON) -> DataFrame:

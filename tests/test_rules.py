@@ -143,6 +143,28 @@ def test_forecast_beats_zero_on_held_out_batches(spark, sf01):
     assert joined.count() > 0 and err["m"] < err["z"]
 
 
+def test_forecast_beats_the_plain_mean_over_several_cuts(spark, sf01):
+    inp = Inputs(spark, sf01)
+    lo, hi = inp.span
+    series = tag_ops.filled_gaps(tag_jobs._sparse(inp), hi).persist()
+    errors = [0.0, 0.0]
+    for tenths in range(3, 10):
+        cut = lo + (hi - lo) * tenths // 10
+        known = series.where(F.col("batch_id") <= cut)
+        means = known.groupBy("hashtag").agg(F.avg("hashtag_count").alias("mean"))
+        joined = model_jobs.forecast_counts(known, cut).join(means, "hashtag").join(series, ["hashtag", "batch_id"])
+        found = joined.agg(*[F.avg(F.pow(F.col(c) - F.col("hashtag_count"), F.lit(2))) for c in ("forecast", "mean")]).first()
+        errors = [e + f for e, f in zip(errors, found)]
+    assert errors[0] < errors[1]
+
+
+def test_forecast_remembers_a_tag_that_fell_silent(spark):
+    series = spark.range(300).select(F.col("id").alias("batch_id"), F.lit("#a").alias("hashtag"),
+                                     F.when(F.col("id") < 200, 4).otherwise(0).alias("hashtag_count"))
+    forecasts = [r["forecast"] for r in model_jobs.forecast_counts(series, 299).collect()]
+    assert len(forecasts) == model_jobs.HORIZON and all(0 < f < 4 for f in forecasts)
+
+
 # Made-up short posts for the test, built from common words of four languages.
 VOCAB = {
     "en": "the and is with for this today we are going to see you at park it was great".split(),
