@@ -30,6 +30,12 @@ def message_deltas(messages: DataFrame) -> DataFrame:
             .select(F.col("topic").alias("tags"), "partition", "offset", "delta"))
 
 
+def as_increments(messages: DataFrame) -> DataFrame:
+    """Every record as a counter table takes it; ``delta`` is NULL when the payload is not a usable count."""
+    return messages.select(F.col("topic").alias("source"), "partition", "offset", F.col("topic").alias("tags"),
+                           decode_count(F.col("value")).alias("delta"))
+
+
 def rejected_messages(messages: DataFrame) -> DataFrame:
     """Records whose payload is not a usable count, with the reason."""
     problem = payload_problem(F.col("value"))

@@ -114,8 +114,7 @@ def upsert_counters(spark: SparkSession, tables_dir: str, counter_table: str | N
     table = CounterTable(counter_table or run_folder(spark, "upsert_counters"))
     if not table.versions(spark):
         table.load(spark, inp.counters)
-    table.commit(spark, msg_ops.message_deltas(inp.messages).withColumn(
-        "unit", F.concat_ws(":", "tags", "partition", "offset")))
+    table.commit(spark, msg_ops.as_increments(inp.messages))
     return table.read(spark)
 
 

@@ -70,7 +70,8 @@ def backfill_new_tracks(spark: SparkSession, tables_dir: str, counter_table: str
     if not table.versions(spark):
         table.load(spark, inp.counters)
     missed = missed_counts(inp).checkpoint()
-    table.commit(spark, missed.withColumn("unit", F.concat(F.lit("backfill:"), "tags")))
+    table.commit(spark, missed.select(F.concat(F.lit("backfill:"), "tags").alias("source"), F.lit(0).alias("partition"),
+                                      F.lit(0).alias("offset"), "tags", "delta"))
     return (table.read(spark).join(missed, "tags", "left")
             .select("tags", F.coalesce("delta", F.lit(0)).cast("bigint").alias("missed"), "count"))
 

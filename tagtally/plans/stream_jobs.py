@@ -88,9 +88,10 @@ def _commit_batches(table: CounterTable):
     def commit(df: DataFrame, epoch_id: int) -> None:
         if df.isEmpty():
             return
-        deltas = df.select(F.concat_ws(":", "batch_id", "topic").alias("unit"), F.col("topic").alias("tags"),
-                           F.col("hashtag_count").cast("bigint").alias("delta"))
-        table.commit(df.sparkSession, deltas)
+        # A tag is published once a batch, so the batches number its messages.
+        table.commit(df.sparkSession, df.select(
+            F.col("topic").alias("source"), F.lit(0).alias("partition"), F.col("batch_id").alias("offset"),
+            F.col("topic").alias("tags"), F.col("hashtag_count").cast("bigint").alias("delta")))
     return commit
 
 
@@ -135,7 +136,7 @@ def counter_consumer(spark: SparkSession, tables_dir: str, start_ts=None) -> Dat
     root = run_folder(spark, "counter_consumer")
     table = CounterTable(f"{root}/counters")
     table.reset(spark)
-    job = ConsumerJob(table, f"{root}/consumer", run_id=root.rsplit("-", 1)[-1])
+    job = ConsumerJob(table, f"{root}/consumer")
     if len(rows) <= MAX_INLINE_TOPICS:
         records = chosen_records(message_stream(spark, tables_dir), topics=[r["topic"] for r in rows],
                                  start_ts=start)
@@ -162,7 +163,7 @@ def read_topic_messages_stream(spark: SparkSession, tables_dir: str, topics: lis
     q = (chosen.writeStream.format("parquet").option("path", f"{root}/records")
          .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
-    return spark.read.schema(tables.COUNT_MESSAGES_SCHEMA).parquet(f"{root}/records")
+    return msg_ops.distinct_records(spark.read.schema(tables.COUNT_MESSAGES_SCHEMA).parquet(f"{root}/records"))
 
 
 def dedup_posts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """The consumer: add every published count to its topic's counter, once.
 
-Records are read as a stream with an explicit schema; landing copies of a
-record (same topic, partition, offset) are dropped.  Each micro-batch is one commit unit of the counter
-table (``<run>:<epoch>``), so a retried micro-batch adds nothing twice;
-rejected payloads go to ``rejected/epoch=<n>`` with their reason.
+Records are read as a stream with an explicit schema.  The counter table knows
+the offsets it has taken, so neither copies of a record (same topic, partition,
+offset) nor a retried micro-batch add anything twice, and the stream itself
+keeps no state.  Rejected payloads go to ``rejected/epoch=<n>`` with their reason.
 """
 
 from __future__ import annotations
@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tagtally.functions.payloads import decode_count, payload_problem
+from tagtally.functions.payloads import payload_problem
+from tagtally.operators.messages import as_increments
 from tagtally.streaming import snapshots
 from tagtally.streaming.counters import CounterTable
 
@@ -26,28 +27,21 @@ REJECTED_SCHEMA = T.StructType([
 
 
 def chosen_records(records: DataFrame, topics: list[str] | None = None, pattern: str | None = None,
-                   start_ts=None, delay: str | None = None) -> DataFrame:
-    """Stream of distinct records of the chosen topics from ``start_ts`` on.
-
-    A ``delay`` bounds the state by a watermark on the broker timestamp and
-    drops records that come later than that; without one none is dropped.
-    """
+                   start_ts=None) -> DataFrame:
+    """Stream of the records of the chosen topics from ``start_ts`` on, copies included."""
     if topics is not None:
         records = records.where(F.col("topic").isin(list(topics)) if topics else F.lit(False))
     if pattern is not None:
         records = records.where(F.col("topic").rlike(f"^(?:{pattern})\\z"))
     if start_ts is not None:
         records = records.where(F.col("published_ts") >= F.lit(start_ts).cast("timestamp"))
-    if delay is not None:
-        records = records.withWatermark("published_ts", delay)
-    return records.dropDuplicates(["topic", "partition", "offset", "published_ts"])
+    return records
 
 
 class ConsumerJob:
-    def __init__(self, table: CounterTable, root: str, run_id: str):
+    def __init__(self, table: CounterTable, root: str):
         self.table = table
         self.root = root
-        self.run_id = run_id
 
     @property
     def rejected_root(self) -> str:
@@ -63,13 +57,9 @@ class ConsumerJob:
             rejected = records.select("topic", "partition", "offset", "value", problem.alias("reason")) \
                 .where(F.col("reason").isNotNull())
             snapshots.write(rejected, self.rejected_root, int(epoch_id))
-            unit = F.lit(f"{self.run_id}:{int(epoch_id)}")
-            deltas = (records.select(unit.alias("unit"), F.col("topic").alias("tags"),
-                                     decode_count(F.col("value")).alias("delta"))
-                      .where(F.col("delta").isNotNull()))
-            self.table.commit(spark, deltas)
+            self.table.commit(spark, as_increments(records))
         finally:
             records.unpersist()
 
     def rejected(self, spark) -> DataFrame:
-        return snapshots.read_all(spark, self.rejected_root, REJECTED_SCHEMA)
+        return snapshots.read_all(spark, self.rejected_root, REJECTED_SCHEMA).distinct()

@@ -1,25 +1,23 @@
 """A counter table that takes increments exactly once.
 
 The table lives as numbered versions ``<root>/v=<k>/`` holding ``counters``
-(tags, count) and ``ledger`` (ids of the committed units: batch ids of the
-counting job, or record keys of the consumer).  A commit reads the newest
-complete version, drops units already in its ledger, merges the rest and
-writes version k+1; the ``_SUCCESS`` marker of ``ledger`` written last is
-the commit point.  A replayed or retried unit therefore changes nothing,
-and a crash mid-commit leaves the previous version in force.
+(tags, count) and ``ledger`` (the offsets of all records taken so far, as
+merged intervals).  A commit reads the newest complete version, drops records
+already in its ledger, merges the rest and writes version k+1; the
+``_SUCCESS`` marker of ``ledger`` written last is the commit point.  A replayed
+or retried record therefore changes nothing, and a crash mid-commit leaves the
+previous version in force.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tagtally.operators import counters as counter_ops
+from tagtally.operators import intervals
 from tagtally.streaming import snapshots
 
-LEDGER_SCHEMA = T.StructType([T.StructField("unit", T.StringType())])
-
 
 class CounterTable:
     def __init__(self, root: str):
@@ -59,13 +57,13 @@ class CounterTable:
         k = self._next_version(spark)
         empty = spark.createDataFrame([], counter_ops.COUNTERS_SCHEMA)
         empty.write.mode("overwrite").parquet(f"{self._path(k)}/counters")
-        spark.createDataFrame([], LEDGER_SCHEMA).write.mode("overwrite").parquet(f"{self._path(k)}/ledger")
+        spark.createDataFrame([], intervals.INTERVALS_SCHEMA).write.mode("overwrite").parquet(f"{self._path(k)}/ledger")
 
     def load(self, spark: SparkSession, counters: DataFrame) -> None:
         """Start the table from existing counters (widened to 64 bits), empty ledger."""
         k = self._next_version(spark)
         counter_ops.widen(counters).write.mode("overwrite").parquet(f"{self._path(k)}/counters")
-        spark.createDataFrame([], LEDGER_SCHEMA).write.mode("overwrite").parquet(f"{self._path(k)}/ledger")
+        spark.createDataFrame([], intervals.INTERVALS_SCHEMA).write.mode("overwrite").parquet(f"{self._path(k)}/ledger")
 
     def read(self, spark: SparkSession) -> DataFrame:
         vs = self.versions(spark)
@@ -76,25 +74,26 @@ class CounterTable:
     def ledger(self, spark: SparkSession) -> DataFrame:
         vs = self.versions(spark)
         if not vs:
-            return spark.createDataFrame([], LEDGER_SCHEMA)
-        return spark.read.schema(LEDGER_SCHEMA).parquet(f"{self._path(vs[-1])}/ledger")
+            return spark.createDataFrame([], intervals.INTERVALS_SCHEMA)
+        return spark.read.schema(intervals.INTERVALS_SCHEMA).parquet(f"{self._path(vs[-1])}/ledger")
 
-    def commit(self, spark: SparkSession, deltas: DataFrame) -> int:
-        """Adds ``deltas`` (unit, tags, delta) for units not yet committed.
+    def commit(self, spark: SparkSession, records: DataFrame) -> int:
+        """Adds ``delta`` to the counter ``tags`` for each record not yet taken.
 
-        Returns the version written.  Counter rows are joined with the summed
-        new deltas (one shuffle on tags); the ledger grows by the new units.
+        A record is known by ``source``, ``partition`` and ``offset``; rows that
+        agree in these and in ``tags`` are copies.  A record without a delta is
+        taken, but adds nothing.  Returns the version written.
         """
-        stored = self.read(spark)
         ledger = self.ledger(spark)
-        fresh = deltas.join(ledger, "unit", "left_anti").persist()
+        fresh = (intervals.not_in(records, ledger)
+                 .dropDuplicates(["source", "partition", "offset", "tags"]).persist())
         try:
-            summed = counter_ops.sum_deltas(fresh.select("tags", "delta"))
-            merged = counter_ops.merge(stored, summed)
-            units = ledger.unionByName(fresh.select("unit").distinct())
+            summed = counter_ops.sum_deltas(fresh.where(F.col("delta").isNotNull()).select("tags", "delta"))
+            merged = counter_ops.merge(self.read(spark), summed)
             nxt = self._next_version(spark)
             merged.write.mode("overwrite").parquet(f"{self._path(nxt)}/counters")
-            units.write.mode("overwrite").parquet(f"{self._path(nxt)}/ledger")
+            (intervals.added(ledger, fresh.select("source", "partition", F.col("offset").cast("bigint").alias("offset")))
+             .write.mode("overwrite").parquet(f"{self._path(nxt)}/ledger"))
             return nxt
         finally:
             fresh.unpersist()
