@@ -23,7 +23,8 @@ from tagtally.plans.inputs import Inputs
 from tagtally.plans.message_jobs import consumer_start
 from tagtally.sources import tables
 from tagtally.sources.workspace import run_folder
-from tagtally.streaming import snapshots
+from tagtally.streaming import job_chain, snapshots
+from tagtally.streaming.corrections import MinuteChanges
 from tagtally.streaming.consumer import ConsumerJob, chosen_records
 from tagtally.streaming.counters import CounterTable
 from tagtally.streaming.counting import PUBLISHED_SCHEMA, TagCountJob, count_stream
@@ -294,3 +295,37 @@ def feed_to_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_foreach_batch(_published_stream(spark, job.published_root), _commit_batches(table),
                       f"{root}/consume-checkpoint").awaitTermination()
     return table.read(spark)
+
+
+def live_count_corrections(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Change log of tag counts per minute of creation: published as minutes close, corrected when posts come late.
+
+    ``folder`` keeps the log, the counters made from it and the job's progress;
+    a later call with the same folder takes up what is new in the feed.
+    """
+    inp = Inputs(spark, tables_dir)
+    folder = folder or run_folder(spark, "live_count_corrections")
+    job = MinuteChanges(folder, inp.tracks, inp.tracks_df)
+    run_foreach_batch(feed_stream(spark, tables_dir), job, f"{folder}/checkpoint").awaitTermination()
+    job.finish(spark)
+    return job.changes(spark)
+
+
+def resumable_job_chain(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Relay, counting job and consumer one after the other, linked by the files that each writes.
+
+    ``folder`` holds their sinks and their progress; a later call with the same
+    folder goes on where the last one stopped.  Returns the counter table:
+    each reported topic with its total and its number of reported batches.
+    """
+    folder = folder or run_folder(spark, "job_chain")
+    tracks = tables.tracks(spark, tables_dir)
+    feed = job_chain.Endpoint("parquet", {"path": tables.stream_path(tables_dir, "feed_lines")})
+    lines, messages, counters = (job_chain.Endpoint("parquet", {"path": f"{folder}/{name}"})
+                                 for name in ("lines", "messages", "counters"))
+    for sink, schema in ((lines, tables.FEED_LINES_SCHEMA), (messages, tables.COUNT_MESSAGES_SCHEMA)):
+        sink.write(spark.createDataFrame([], schema))  # a source must exist before its first row does
+    job_chain.relay(spark, feed, lines, f"{folder}/relay", tracks).awaitTermination()
+    job_chain.count(spark, lines, messages, f"{folder}/count", tracks).awaitTermination()
+    job_chain.consume(spark, messages, counters, f"{folder}/consume").awaitTermination()
+    return spark.read.schema(job_chain.TOTALS_SCHEMA).parquet(counters.options["path"])
