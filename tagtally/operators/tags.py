@@ -9,6 +9,8 @@ Sums by tag use Spark's partial aggregation, which absorbs hot tags.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from tagtally.functions.tags import batch_start, tag_to_topic
 from tagtally.functions.text import space_tokens
 from tagtally.operators.feed import once_per_line
 from tagtally.operators.tracks import TrackSet, tag_frame
+from tagtally.sources.workspace import run_folder, written
 
 
 def line_hits(lines: DataFrame, tracks: TrackSet | None, tracks_df: DataFrame | None = None,
@@ -207,10 +210,10 @@ def cooccurrence(hits: DataFrame) -> DataFrame:
 COUNT_JSON_SCHEMA = "_1 STRING, _2 BIGINT"
 
 
-def counts_to_json(counts: DataFrame) -> DataFrame:
-    """Each (hashtag, hashtag_count) row as a JSON object {"_1": tag, "_2": count}."""
-    return counts.select(F.to_json(F.struct(F.col("hashtag").alias("_1"),
-                                            F.col("hashtag_count").alias("_2"))).alias("value"))
+def counts_to_json(counts: DataFrame, *keep: str) -> DataFrame:
+    """Each (hashtag, hashtag_count) row as a JSON object {"_1": tag, "_2": count}, beside the columns to keep."""
+    return counts.select(*keep, F.to_json(F.struct(F.col("hashtag").alias("_1"),
+                                                   F.col("hashtag_count").alias("_2"))).alias("value"))
 
 
 def counts_from_json(lines: DataFrame) -> DataFrame:
@@ -223,3 +226,32 @@ def query_counts(counts: DataFrame, sql: str, view: str = "hashtags") -> DataFra
     """Expose one batch of counts as a temporary view and run SQL over it."""
     counts.createOrReplaceTempView(view)
     return counts.sparkSession.sql(sql)
+
+
+def query_each_batch(counts: DataFrame, sql: str) -> DataFrame:
+    """The rows of a SELECT over the view ``hashtags``, run for each batch of ``counts`` with only that batch in view.
+
+    All batches run as one query: the statement becomes a lateral subquery of
+    the list of batches.  Spark can't part every statement that way (such as
+    one that compares with an aggregate of the view); those run batch by batch.
+    Results are written before they are returned.
+    """
+    spark = counts.sparkSession
+    counts = written(counts.select("batch_id", "hashtag", "hashtag_count"), "query_counts")
+    try:
+        counts.createOrReplaceTempView("hashtags_of_all_batches")
+        rows = spark.sql(f"""
+            SELECT every.batch_id, answer.*
+            FROM (SELECT DISTINCT batch_id FROM hashtags_of_all_batches) AS every, LATERAL (
+              WITH hashtags AS (
+                SELECT hashtag, hashtag_count FROM hashtags_of_all_batches AS one WHERE one.batch_id = every.batch_id)
+              SELECT * FROM ({sql}
+              )) AS answer""")
+        return written(rows, "query_counts")
+    except (PySparkException, Py4JError):
+        folder = run_folder(spark, "query_counts")
+        for batch in [r["batch_id"] for r in counts.select("batch_id").distinct().sort("batch_id").collect()]:
+            rows = query_counts(counts.where(F.col("batch_id") == batch).drop("batch_id"), sql)
+            rows = rows.select(F.lit(batch).alias("batch_id"), "*")
+            rows.write.mode("append").parquet(folder)
+        return spark.read.schema(rows.schema).parquet(folder)

@@ -34,6 +34,11 @@ def encode_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_ops.encode_posts(Inputs(spark, tables_dir).feed)
 
 
+def project_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The two fields of every valid post that a relay message carries: text and created_at."""
+    return feed_ops.project_posts(Inputs(spark, tables_dir).feed).select("text", "created_at")
+
+
 def english_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid lines whose declared language is exactly "en"."""
     return feed_ops.english_posts(Inputs(spark, tables_dir).feed)

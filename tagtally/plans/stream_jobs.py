@@ -30,14 +30,19 @@ from tagtally.streaming.counters import CounterTable
 from tagtally.streaming.counting import PUBLISHED_SCHEMA, TagCountJob, count_stream
 from tagtally.streaming.dedup import KEPT_SCHEMA
 from tagtally.streaming.event_time import EventTimeCountJob
-from tagtally.streaming.guard import isolate_batch_errors
+from tagtally.streaming.guard import isolate_failing_rows
 from tagtally.streaming.landing import LANDED_SCHEMA, LandingJob, RelayJob, deduplicated, run_foreach_batch
 
 # Largest topic listing inlined into the consumer's filter.
 MAX_INLINE_TOPICS = 10_000
 
-QUARANTINE_SCHEMA = T.StructType(list(LANDED_SCHEMA.fields) + [
-    T.StructField("error", T.StringType()), T.StructField("epoch", T.LongType())])
+QUARANTINE_SCHEMA = T.StructType([
+    T.StructField("epoch", T.LongType()),
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("topic", T.StringType()),
+    T.StructField("value", T.BinaryType()),
+    T.StructField("error", T.StringType()),
+])
 
 
 def feed_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -236,47 +241,47 @@ def backfill_messages(inp: Inputs) -> DataFrame:
             .repartition(inp.spark.sparkContext.defaultParallelism, "batch_id"))
 
 
-def quarantine_failed_batches(spark: SparkSession, tables_dir: str, files_per_batch: int = 90) -> DataFrame:
-    """Publish per-tag counts from landed lines, micro-batch by micro-batch, through a
-    broker check that refuses invalid topic names; a refused micro-batch goes whole
-    to the quarantine table with the error, and the stream carries on."""
+def quarantine_failed_batches(spark: SparkSession, tables_dir: str, files_per_batch: int = 1000,
+                              folder: str | None = None) -> DataFrame:
+    """Publish per-tag counts from landed lines through a broker that refuses some topic names.
+
+    The messages it refuses go to a quarantine table with its error, all others
+    of the same micro-batch are published, and the stream carries on.
+    Returns the quarantine table; ``folder`` is a new folder for both tables.
+    """
     inp = Inputs(spark, tables_dir)
-    root = run_folder(spark, "quarantine_failed_batches")
+    root = folder or run_folder(spark, "quarantine_failed_batches")
     landing = LandingJob(f"{root}/landing")
     run_foreach_batch(deduplicated(feed_stream(spark, tables_dir)), landing,
                       f"{root}/landing-checkpoint").awaitTermination()
     landed = (spark.readStream.schema(LANDED_SCHEMA).option("recursiveFileLookup", "true")
               .option("maxFilesPerTrigger", str(files_per_batch)).parquet(landing.accepted_root))
-    publisher = CheckedPublisher(f"{root}/published", inp.tracks, inp.tracks_df)
-    guarded = isolate_batch_errors(publisher, f"{root}/quarantine")
-    run_foreach_batch(landed, guarded, f"{root}/publish-checkpoint").awaitTermination()
-    q = f"{root}/quarantine"
-    if not snapshots.committed_epochs(spark, q):
-        return spark.createDataFrame([], "epoch bigint, line_id bigint, batch_id bigint, error string")
-    return snapshots.read_all(spark, q, QUARANTINE_SCHEMA).select(
-        "epoch", "line_id", batch_of(F.col("arrival_ts")).alias("batch_id"), "error")
+    guarded = isolate_failing_rows(CheckedPublisher(f"{root}/published"), f"{root}/quarantine", by="topic")
+
+    def publish(lines: DataFrame, epoch_id: int) -> None:
+        fwd = feed_ops.forwarded(lines.drop("batch_id"), inp.tracks, inp.tracks_df)
+        counts = tag_ops.batch_tag_counts(tag_ops.occurrences(fwd, inp.tracks, inp.tracks_df))
+        messages = counts.select("batch_id", tag_to_topic(F.col("hashtag")).alias("topic"),
+                                 encode_count(F.col("hashtag_count")).alias("value")).persist()
+        guarded(messages, epoch_id)
+        messages.unpersist()
+
+    run_foreach_batch(landed, publish, f"{root}/publish-checkpoint").awaitTermination()
+    return snapshots.read_all(spark, f"{root}/quarantine", QUARANTINE_SCHEMA)
 
 
 class CheckedPublisher:
-    """Publishes sparse per-batch tag counts, refusing a micro-batch whose topics a
-    broker would reject (letters, digits, '.', '_', '-'; 1 to 249 characters)."""
+    """Publishes messages as a broker takes them: one refused topic name refuses them all
+    (names have letters, digits, '.', '_' and '-'; 1 to 249 characters)."""
 
-    def __init__(self, root: str, tracks, tracks_df):
+    def __init__(self, root: str):
         self.root = root
-        self.tracks = tracks
-        self.tracks_df = tracks_df
-
-    def __call__(self, lines: DataFrame, epoch_id: int) -> None:
-        fwd = feed_ops.forwarded(lines.drop("batch_id"), self.tracks, self.tracks_df)
-        counts = tag_ops.batch_tag_counts(tag_ops.occurrences(fwd, self.tracks, self.tracks_df))
-        msgs = counts.select("batch_id", tag_to_topic(F.col("hashtag")).alias("topic"),
-                             encode_count(F.col("hashtag_count")).alias("value")).persist()
-        bad = [r["topic"] for r in msgs.where(~topic_is_valid(F.col("topic"))).select("topic").distinct().collect()]
-        if bad:
-            msgs.unpersist()
-            raise ValueError(f"broker refused topics {bad}")
-        snapshots.write(msgs, self.root, int(epoch_id))
-        msgs.unpersist()
+
+    def __call__(self, messages: DataFrame, epoch_id: int) -> None:
+        refused = messages.where(~topic_is_valid(F.col("topic"))).agg(F.min("topic")).first()[0]
+        if refused is not None:
+            raise ValueError(f"broker refused topic {refused!r}")
+        snapshots.write(messages, self.root, int(epoch_id))
 
 
 def feed_to_counters(spark: SparkSession, tables_dir: str) -> DataFrame:

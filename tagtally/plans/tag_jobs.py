@@ -17,6 +17,8 @@ from tagtally.sources.workspace import written
 # Topic that batch_json_messages publishes to unless told otherwise.
 DEFAULT_BATCH_TOPIC = "tag-counts"
 
+TOP_TEN_SQL = "SELECT hashtag, hashtag_count FROM hashtags ORDER BY hashtag_count DESC, hashtag LIMIT 10"
+
 
 def _occurrences(inp: Inputs, keep: tuple[str, ...] = ()) -> DataFrame:
     return tag_ops.occurrences(inp.forwarded(), inp.tracks, inp.tracks_df, keep=keep)
@@ -33,6 +35,22 @@ def _with_zeros(inp: Inputs) -> DataFrame:
     return tag_ops.filled_gaps(sparse, inp.span[1])
 
 
+def _published_rows(inp: Inputs) -> DataFrame:
+    """Counts with zeros for the batches in which any line arrived, as the counting job publishes them."""
+    arrived = inp.feed.select(batch_of(F.col("arrival_ts")).alias("batch_id")).distinct()
+    return _with_zeros(inp).join(arrived, "batch_id", "left_semi")
+
+
+def query_counts(spark: SparkSession, tables_dir: str, sql: str = TOP_TEN_SQL) -> DataFrame:
+    """An analyst's SELECT over the view ``hashtags``, answered for each published batch on its own."""
+    return tag_ops.query_each_batch(_published_rows(Inputs(spark, tables_dir)), sql)
+
+
+def counts_to_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every published count as the JSON object that the producer is handed."""
+    return tag_ops.counts_to_json(_published_rows(Inputs(spark, tables_dir)), "batch_id", "hashtag")
+
+
 def track_tag_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct track with its hashtag, topic and whether a broker accepts the topic."""
     return track_ops.track_tag_topics(Inputs(spark, tables_dir).tracks_df)
