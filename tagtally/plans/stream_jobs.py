@@ -31,7 +31,7 @@ from tagtally.streaming.counting import PUBLISHED_SCHEMA, TagCountJob, count_str
 from tagtally.streaming.dedup import KEPT_SCHEMA
 from tagtally.streaming.event_time import EventTimeCountJob
 from tagtally.streaming.guard import isolate_failing_rows
-from tagtally.streaming.landing import LANDED_SCHEMA, LandingJob, RelayJob, deduplicated, run_foreach_batch
+from tagtally.streaming.landing import LANDED_SCHEMA, LandingJob, RelayJob, run_foreach_batch
 
 # Largest topic listing inlined into the consumer's filter.
 MAX_INLINE_TOPICS = 10_000
@@ -72,7 +72,7 @@ def feed_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the feed: valid lines unchanged, partitioned by batch_id; the rest quarantined."""
     root = run_folder(spark, "feed_landing")
     job = LandingJob(f"{root}/landing")
-    run_foreach_batch(deduplicated(feed_stream(spark, tables_dir)), job, f"{root}/checkpoint").awaitTermination()
+    run_foreach_batch(feed_stream(spark, tables_dir), job, f"{root}/checkpoint", lines_once=True).awaitTermination()
     return job.accepted(spark).select("line_id", "arrival_ts", "batch_id", "value")
 
 
@@ -81,7 +81,7 @@ def relay_forward_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     inp = Inputs(spark, tables_dir)
     root = run_folder(spark, "relay_forward")
     job = RelayJob(f"{root}/relay", inp.tracks, inp.tracks_df)
-    run_foreach_batch(deduplicated(feed_stream(spark, tables_dir)), job, f"{root}/checkpoint").awaitTermination()
+    run_foreach_batch(feed_stream(spark, tables_dir), job, f"{root}/checkpoint", lines_once=True).awaitTermination()
     return job.forwarded(spark).select("line_id", "arrival_ts", "value")
 
 
@@ -191,7 +191,7 @@ def event_time_tag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     inp = Inputs(spark, tables_dir)
     root = run_folder(spark, "event_time_tag_counts")
     job = EventTimeCountJob(f"{root}/job", inp.tracks, inp.tracks_df, hold=True)
-    run_foreach_batch(deduplicated(feed_stream(spark, tables_dir)), job, f"{root}/checkpoint").awaitTermination()
+    run_foreach_batch(feed_stream(spark, tables_dir), job, f"{root}/checkpoint", lines_once=True).awaitTermination()
     job.finish(spark)
     return job.windows(spark)
 
@@ -252,8 +252,8 @@ def quarantine_failed_batches(spark: SparkSession, tables_dir: str, files_per_ba
     inp = Inputs(spark, tables_dir)
     root = folder or run_folder(spark, "quarantine_failed_batches")
     landing = LandingJob(f"{root}/landing")
-    run_foreach_batch(deduplicated(feed_stream(spark, tables_dir)), landing,
-                      f"{root}/landing-checkpoint").awaitTermination()
+    run_foreach_batch(feed_stream(spark, tables_dir), landing, f"{root}/landing-checkpoint",
+                      lines_once=True).awaitTermination()
     landed = (spark.readStream.schema(LANDED_SCHEMA).option("recursiveFileLookup", "true")
               .option("maxFilesPerTrigger", str(files_per_batch)).parquet(landing.accepted_root))
     guarded = isolate_failing_rows(CheckedPublisher(f"{root}/published"), f"{root}/quarantine", by="topic")
@@ -291,7 +291,7 @@ def feed_to_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
     inp = Inputs(spark, tables_dir)
     root = run_folder(spark, "feed_to_counters")
     relay = RelayJob(f"{root}/relay", inp.tracks, inp.tracks_df)
-    run_foreach_batch(deduplicated(feed_stream(spark, tables_dir)), relay, f"{root}/relay-checkpoint").awaitTermination()
+    run_foreach_batch(feed_stream(spark, tables_dir), relay, f"{root}/relay-checkpoint", lines_once=True).awaitTermination()
     forwarded = (spark.readStream.schema(tables.FEED_LINES_SCHEMA).option("recursiveFileLookup", "true")
                  .parquet(relay.forwarded_root))
     job = run_count_job(spark, forwarded, inp, f"{root}/count", preview=False)

@@ -26,7 +26,7 @@ from tagtally.operators import tags as tag_ops
 from tagtally.operators.feed import forwarded
 from tagtally.operators.tracks import TrackSet
 from tagtally.streaming import snapshots
-from tagtally.streaming.landing import deduplicated
+from tagtally.streaming.landing import run_foreach_batch
 
 STATE_SCHEMA = T.StructType([
     T.StructField("kind", T.StringType()),
@@ -161,16 +161,9 @@ class TagCountJob:
 
 
 def count_stream(lines: DataFrame, job: TagCountJob, checkpoint: str, available_now: bool = True,
-                 processing_time: str = "20 seconds", dedup_delay: str | None = None):
-    """Start the counting job over a stream of feed lines.
-
-    Copies of a line (same line_id and arrival time) are dropped; see
-    ``landing.deduplicated`` for the delay.
-    """
-    deduped = deduplicated(lines, dedup_delay)
-    writer = deduped.writeStream.foreachBatch(job).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    return writer.start()
+                 processing_time: str = "20 seconds"):
+    """Start the counting job over a stream of feed lines, each of which counts once."""
+    return run_foreach_batch(lines, job, checkpoint, available_now, processing_time, lines_once=True)
 
 
 def running_totals_stream(published: DataFrame) -> DataFrame:

@@ -5,8 +5,8 @@ folder partitioned by batch_id and rejected lines, with their reason, to
 a quarantine folder.  The relay forwards valid English posts that match a
 tracked keyword, unchanged, and reports what it dropped.  Both write one
 folder per epoch, overwritten on retry, so a restart from the checkpoint
-neither loses nor repeats a line.  Copies of a line (same line_id and
-arrival time) are dropped by Spark's streaming de-duplication.
+neither loses nor repeats a line.  Copies of a line are left out by comparing
+each micro-batch with what was taken of the same hours before (``seen_lines``).
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from tagtally.functions.tags import batch_of
 from tagtally.operators import feed as feed_ops
 from tagtally.operators.tracks import TrackSet
 from tagtally.streaming import snapshots
+from tagtally.streaming.seen_lines import each_line_once
 
 LANDED_SCHEMA = T.StructType([
     T.StructField("line_id", T.LongType()),
@@ -37,17 +38,6 @@ REJECTED_SCHEMA = T.StructType([
 ])
 
 
-def deduplicated(lines: DataFrame, delay: str | None = None) -> DataFrame:
-    """Streaming de-duplication of line copies.
-
-    Every line is kept, however late or out of order it comes; the state then
-    holds the id of each line.  A ``delay`` bounds the state by a watermark, at
-    the price of dropping lines that come later than that.
-    """
-    lines = lines if delay is None else lines.withWatermark("arrival_ts", delay)
-    return lines.dropDuplicates(["line_id", "arrival_ts"])
-
-
 class LandingJob:
     """foreachBatch body: split lines into accepted/ and rejected/ under ``root``."""
 
@@ -72,8 +62,8 @@ class LandingJob:
                                                 batch_of(F.col("arrival_ts")).alias("batch_id"))
             rejected = checked.where(~ok).select("line_id", "arrival_ts", "value",
                                                  rejection_reason(F.col("doc")).alias("reason"))
-            # Rebalancing gathers each batch in few files, and splits one that is too large for a task.
-            snapshots.write(accepted.hint("rebalance", "batch_id"), self.accepted_root, int(epoch_id),
+            # One file per batch; rebalancing would do nothing here, as streams run without adaptive planning.
+            snapshots.write(accepted.repartition("batch_id"), self.accepted_root, int(epoch_id),
                             partition_by=["batch_id"])
             snapshots.write(rejected, self.rejected_root, int(epoch_id))
         finally:
@@ -124,7 +114,10 @@ class RelayJob:
 
 
 def run_foreach_batch(stream: DataFrame, fn, checkpoint: str, available_now: bool = True,
-                      processing_time: str = "20 seconds"):
+                      processing_time: str = "20 seconds", lines_once: bool = False):
+    """Start ``fn`` for each micro-batch; with ``lines_once`` it gets no copy of a line, however late it comes."""
+    if lines_once:
+        fn = each_line_once(fn, f"{checkpoint}-lines")
     writer = stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()

@@ -7,6 +7,8 @@ with the hours it holds lines of, nothing else.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,17 +28,30 @@ class SeenLines:
         finds the same lines again.
         """
         spark = lines.sparkSession
-        hour = F.floor(F.unix_micros("arrival_ts") / HOUR_MICROS)
-        lines = lines.withColumn("_hour", hour)
-        hours = [r["_hour"] for r in lines.select("_hour").distinct().collect()]
+        hour = F.floor(F.unix_micros("arrival_ts") / HOUR_MICROS).alias("hour")
+        hours = [r["hour"] for r in lines.select(hour).distinct().collect()]
         known = [p for p in (f"{self.root}/hour={h}" for h in hours) if snapshots.exists(spark, p)]
         lines = lines.dropDuplicates(["line_id"])
         if known:
             earlier = (spark.read.schema("line_id long, hour long, epoch long").option("basePath", self.root)
                        .parquet(*known).where(F.col("epoch") < epoch).select("line_id"))
-            lines = lines.join(earlier, "line_id", "left_anti")
+            lines = lines.join(earlier, "line_id", "left_anti").select(*lines.columns)
         lines = lines.persist()
-        (lines.select("line_id", F.col("_hour").alias("hour"), F.lit(epoch).cast("long").alias("epoch"))
+        (lines.select("line_id", hour, F.lit(epoch).cast("long").alias("epoch"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("hour", "epoch").parquet(self.root))
-        return lines.drop("_hour")
+        return lines
+
+
+def each_line_once(body: Callable[[DataFrame, int], None], root: str) -> Callable[[DataFrame, int], None]:
+    """``body`` for a stream of lines, without the copies that this or earlier micro-batches hold."""
+    seen = SeenLines(root)
+
+    def run(lines: DataFrame, epoch: int) -> None:
+        fresh = seen.fresh(lines, int(epoch))
+        try:
+            body(fresh, int(epoch))
+        finally:
+            fresh.unpersist()
+
+    return run
