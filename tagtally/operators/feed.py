@@ -126,6 +126,12 @@ def tokenize_lines(feed: DataFrame) -> DataFrame:
             .select("line_id", F.posexplode(space_tokens(F.col("value"))).alias("pos", "token")))
 
 
+def hash_tokens_of_lines(lines: DataFrame, source: str = "value") -> DataFrame:
+    """``line_id, tokens``: each line once, with all its tokens that contain '#'; lines without any are left out."""
+    tokens = F.filter(space_tokens(F.col(source)), lambda t: t.contains("#"))
+    return once_per_line(lines.where(F.col(source).contains("#")).select("line_id", tokens.alias("tokens")))
+
+
 def tokenize_text(feed: DataFrame) -> DataFrame:
     """Decoded text of each valid post cut at single spaces: (line_id, pos, token)."""
     return (once_per_line(decoded_posts(feed).where(F.col("text").isNotNull()).select("line_id", "text"))

@@ -76,27 +76,26 @@ def tokenize_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_ops.tokenize_text(Inputs(spark, tables_dir).feed)
 
 
-def _valid_raw_tokens(feed: DataFrame) -> DataFrame:
-    """(line_id, pos, token) of valid lines, copies of a line removed on narrow rows."""
-    valid = feed_ops.checked(feed).where(feed_ops.is_post(F.col("doc")))
-    return (valid.select("line_id", F.posexplode(space_tokens(F.col("value"))).alias("pos", "token")))
+def _valid_lines(feed: DataFrame) -> DataFrame:
+    return feed_ops.checked(feed).where(feed_ops.is_post(F.col("doc")))
 
 
 def hash_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct raw token containing '#' in valid lines: occurrences and lines."""
-    feed = Inputs(spark, tables_dir).feed
-    toks = (_valid_raw_tokens(feed.where(F.col("value").contains("#")))
-            .where(F.col("token").contains("#"))
-            .dropDuplicates(["line_id", "pos"]))
-    return toks.groupBy("token").agg(F.count(F.lit(1)).alias("occurrences"),
-                                     F.count_distinct("line_id").alias("lines"))
+    lines = feed_ops.hash_tokens_of_lines(_valid_lines(Inputs(spark, tables_dir).feed))
+    # Each line gives one row per spelling, so a single sum by token tells both numbers.
+    used = F.transform(F.array_distinct("tokens"), lambda t: F.struct(
+        t.alias("token"), F.size(F.filter("tokens", lambda other: other == t)).alias("times")))
+    return (lines.select(F.inline(used)).groupBy("token")
+            .agg(F.sum("times").alias("occurrences"), F.count(F.lit(1)).alias("lines")))
 
 
 def classify_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct raw token of valid lines labelled tracked tag, 'nonTag' or NULL."""
     inp = Inputs(spark, tables_dir)
-    toks = _valid_raw_tokens(inp.feed).dropDuplicates(["line_id", "pos"])
-    counts = toks.groupBy("token").agg(F.count(F.lit(1)).alias("occurrences"))
+    lines = feed_ops.once_per_line(_valid_lines(inp.feed).select("line_id", "value"))
+    counts = (lines.select(F.explode(space_tokens(F.col("value"))).alias("token"))
+              .groupBy("token").agg(F.count(F.lit(1)).alias("occurrences")))
     if inp.tracks is not None:
         tracked = inp.tracks.tag_filter(F.col("token"))
         counts = counts.withColumn("_tracked", tracked)
@@ -113,16 +112,14 @@ def untracked_hashtags_top(spark: SparkSession, tables_dir: str, k: int = 20) ->
     """The k most used '#' tokens of English post text that are not tracked tags."""
     inp = Inputs(spark, tables_dir)
     posts = feed_ops.decoded_posts(inp.feed).where(feed_ops.is_english(F.col("lang")))
-    toks = (posts.where(F.col("text").contains("#"))
-            .select("line_id", F.posexplode(space_tokens(F.col("text"))).alias("pos", "token"))
+    toks = (feed_ops.hash_tokens_of_lines(posts, "text").select(F.explode("tokens").alias("token"))
             .where(F.col("token").startswith("#") & (F.length("token") > 1)))
     if inp.tracks is not None:
         toks = toks.where(~inp.tracks.tag_filter(F.col("token")))
     else:
         from tagtally.operators.tracks import tag_frame
         toks = toks.join(tag_frame(inp.tracks_df).withColumnRenamed("hashtag", "token"), "token", "left_anti")
-    counts = (toks.dropDuplicates(["line_id", "pos"])
-              .groupBy("token").agg(F.count(F.lit(1)).alias("occurrences")))
+    counts = toks.groupBy("token").agg(F.count(F.lit(1)).alias("occurrences"))
     top = counts.orderBy(F.desc("occurrences"), F.asc("token")).limit(k)
     w = Window.orderBy(F.desc("occurrences"), F.asc("token"))
     return top.select(F.row_number().over(w).alias("rank"), "token", "occurrences")

@@ -7,7 +7,6 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtally.functions.text import space_tokens
 from tagtally.operators import feed as feed_ops
 from tagtally.operators.heavy_hitters import misra_gries
 from tagtally.plans.inputs import Inputs
@@ -25,11 +24,8 @@ def approx_heavy_hitter_tags(spark: SparkSession, tables_dir: str, support: floa
     most error*N, so reporting est >= (support - error)*N keeps every token
     at or above ``support`` and none below ``support - error``.
     """
-    feed = Inputs(spark, tables_dir).feed.where(F.col("value").contains("#"))
-    valid = feed_ops.checked(feed).where(feed_ops.is_post(F.col("doc")))
-    toks = (valid.select("line_id", F.posexplode(space_tokens(F.col("value"))).alias("pos", "token"))
-            .where(F.col("token").contains("#"))
-            .dropDuplicates(["line_id", "pos"]))
+    valid = feed_ops.checked(Inputs(spark, tables_dir).feed).where(feed_ops.is_post(F.col("doc")))
+    toks = feed_ops.hash_tokens_of_lines(valid).select(F.explode("tokens").alias("token"))
     k = int(math.ceil(1.0 / error))
     est = misra_gries(toks, k).persist()
     n = est.where(F.col("token").isNull()).first()
