@@ -26,7 +26,10 @@ PARTS_BITS = 12
 
 @dataclass(frozen=True)
 class Mix:
-    """Target weights by value for each level; a value without one weighs its tokens to the power of ``flatness``."""
+    """Target weights by value for each level; a value without one weighs its tokens to the power of ``flatness``.
+
+    A weight of 0 leaves out everything below that value.
+    """
 
     weights: dict[str, dict[str, float]] = field(default_factory=dict)
     flatness: float = 0.7
@@ -77,7 +80,7 @@ def leaf_budgets(leaves: DataFrame, mix: Mix) -> DataFrame:
             known = F.when(F.col(level) == value, weight).otherwise(known)
         nodes = nodes.where("tokens > 0").withColumns({
             "room": (F.col("tokens") * mix.max_epochs).cast("double"),
-            "weight": F.coalesce(known, F.pow("tokens", F.lit(mix.flatness)))})
+            "weight": F.coalesce(known, F.pow("tokens", F.lit(mix.flatness)))}).where("weight > 0")
         nodes = (nodes.withColumn("given", F.lit(float(total * mix.size))) if given is None else
                  nodes.join(given, parents))
         shared = _share_out(nodes, parents)

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tagtally.llm import language_id
+from tagtally.llm import language_id, mixing
 from tagtally.llm.periodic_runs import find_runs, periodic_runs, repetitive_stretches, runs_of_text
 from tagtally.llm.prefix_trie import prefix_trie
 
@@ -147,3 +147,10 @@ def test_languages_of_unseen_and_odd_texts(spark):
     assert [r["found"]["lang"] for r in found[-4:]] == ["und", "und", "und", "bb"]
     nothing = language_id.learn_languages(tested.limit(0).withColumn("doc_id", F.lit(1)))
     assert {r[0]["lang"] for r in tested.select(nothing.predictions(F.col("text"))).collect()} == {"und"}
+
+
+def test_a_weight_of_zero_leaves_a_language_out(spark):
+    rows = [(i, "some words here", "en" if i % 2 else "de", "s") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    taken = mixing.mixed(docs, mixing.Mix(weights={"lang": {"de": 0.0}})).groupBy("lang").count().collect()
+    assert [(r["lang"], r["count"]) for r in taken] == [("en", 40)]
