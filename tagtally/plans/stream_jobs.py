@@ -19,6 +19,7 @@ from tagtally.operators import feed as feed_ops
 from tagtally.operators import messages as msg_ops
 from tagtally.operators import tags as tag_ops
 from tagtally.operators.redelivery import kept_first_deliveries
+from tagtally.operators.tracks import tag_frame
 from tagtally.plans.inputs import Inputs
 from tagtally.plans.message_jobs import consumer_start
 from tagtally.sources import tables
@@ -30,6 +31,7 @@ from tagtally.streaming.counters import CounterTable
 from tagtally.streaming.counting import PUBLISHED_SCHEMA, TagCountJob, count_stream
 from tagtally.streaming.dedup import KEPT_SCHEMA
 from tagtally.streaming.event_time import EventTimeCountJob
+from tagtally.streaming.idle_tags import COUNTS, counts_with_idle_zeros
 from tagtally.streaming.guard import isolate_failing_rows
 from tagtally.streaming.landing import LANDED_SCHEMA, LandingJob, RelayJob, run_foreach_batch
 
@@ -302,6 +304,24 @@ def feed_to_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.read(spark)
 
 
+def idle_tag_counts(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Counts per closed batch in which every idle tag reports 0 by a timer of its own, as a live feed needs it.
+
+    A batch closes when a later forwarded line comes, so the newest one is
+    missing.  ``folder`` keeps output and progress; a later call with it goes on.
+    """
+    folder = folder or run_folder(spark, "idle_tag_counts")
+    session = spark.newSession()  # timers need another state store, which is a setting of the session
+    session.conf.set("spark.sql.streaming.stateStore.providerClass",
+                     "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    inp = Inputs(session, tables_dir)
+    lines = feed_ops.forwarded(feed_stream(session, tables_dir), inp.tracks, inp.tracks_df)
+    counts = counts_with_idle_zeros(lines.select("line_id", "arrival_ts", "value"), tag_frame(inp.tracks_df))
+    (counts.writeStream.format("parquet").option("path", f"{folder}/counts")
+     .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start().awaitTermination())
+    return spark.read.schema(COUNTS).parquet(f"{folder}/counts")
+
+
 def live_count_corrections(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Change log of tag counts per minute of creation: published as minutes close, corrected when posts come late.
 
