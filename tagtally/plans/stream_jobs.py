@@ -314,6 +314,9 @@ def idle_tag_counts(spark: SparkSession, tables_dir: str, folder: str | None = N
     session = spark.newSession()  # timers need another state store, which is a setting of the session
     session.conf.set("spark.sql.streaming.stateStore.providerClass",
                      "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    # Each partition of each stateful step opens a store with files of its own, so more than one a core only cost space.
+    partitions = min(int(session.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    session.conf.set("spark.sql.shuffle.partitions", str(partitions))
     inp = Inputs(session, tables_dir)
     lines = feed_ops.forwarded(feed_stream(session, tables_dir), inp.tracks, inp.tracks_df)
     counts = counts_with_idle_zeros(lines.select("line_id", "arrival_ts", "value"), tag_frame(inp.tracks_df))
