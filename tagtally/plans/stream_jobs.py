@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tagtally.functions.payloads import encode_count
-from tagtally.functions.tags import batch_of, tag_to_topic, topic_is_valid
+from tagtally.functions.tags import tag_to_topic, topic_is_valid
 from tagtally.operators import counters as counter_ops
 from tagtally.operators import feed as feed_ops
 from tagtally.operators import messages as msg_ops
@@ -25,14 +25,14 @@ from tagtally.plans.message_jobs import consumer_start
 from tagtally.sources import tables
 from tagtally.sources.workspace import run_folder
 from tagtally.streaming import job_chain, snapshots
-from tagtally.streaming.corrections import MinuteChanges
 from tagtally.streaming.consumer import ConsumerJob, chosen_records
+from tagtally.streaming.corrections import MinuteChanges
 from tagtally.streaming.counters import CounterTable
 from tagtally.streaming.counting import PUBLISHED_SCHEMA, TagCountJob, count_stream
 from tagtally.streaming.dedup import KEPT_SCHEMA
 from tagtally.streaming.event_time import EventTimeCountJob
-from tagtally.streaming.idle_tags import COUNTS, counts_with_idle_zeros
 from tagtally.streaming.guard import isolate_failing_rows
+from tagtally.streaming.idle_tags import COUNTS, counts_with_idle_zeros
 from tagtally.streaming.landing import LANDED_SCHEMA, LandingJob, RelayJob, run_foreach_batch
 
 # Largest topic listing inlined into the consumer's filter.
