@@ -25,6 +25,8 @@ except ImportError:  # before Python 3.11
 
 #: Ways through one expression that are told apart; a part that would exceed them counts as unknown text.
 MAX_WAYS = 64
+#: Matches of a text that are placed together.  Appending copies a block's spans, so blocks stay short.
+BLOCK_MATCHES = 256
 
 
 @dataclass(frozen=True)
@@ -107,15 +109,32 @@ def rule_spans(text: Column, rule: SecretRule, place: int) -> Column:
                          F.regexp_extract_all(text, pattern, F.lit(rule.value_group)).alias("value"))
     nothing = F.lit([]).cast("array<struct<start:int,place:int,kind:string,end:int>>")
 
+    def matched(part: Column) -> Column:
+        return F.coalesce(F.length(part["match"]), F.lit(0))
+
     def step(so_far: Column, part: Column) -> Column:
         start = so_far["at"] + F.length(part["before"])
-        end = start + F.coalesce(F.length(part["match"]), F.lit(0))
+        end = start + matched(part)
         span = F.struct(start.alias("start"), F.lit(place).alias("place"), F.lit(rule.kind).alias("kind"), end.alias("end"))
         kept = F.coalesce(F.length(part["value"]) >= rule.least, F.lit(False))
         return F.struct(end.alias("at"), F.when(kept, F.array_append(so_far["spans"], span))
                         .otherwise(so_far["spans"]).alias("spans"))
 
-    return F.aggregate(found, F.struct(F.lit(0).alias("at"), nothing.alias("spans")), step)["spans"]
+    def in_blocks(parts: Column) -> Column:
+        last = F.floor((F.size(parts) - 1) / BLOCK_MATCHES).cast("int")
+        return F.transform(F.sequence(F.lit(0), last), lambda b: F.slice(parts, b * BLOCK_MATCHES + 1, F.lit(BLOCK_MATCHES)))
+
+    def placed(blocks: Column) -> Column:
+        lengths = F.transform(blocks, lambda block: F.aggregate(
+            block, F.lit(0), lambda n, part: n + F.length(part["before"]) + matched(part)))
+        starts = F.aggregate(lengths, F.struct(F.lit(0).alias("at"), F.lit([]).cast("array<int>").alias("starts")),
+                             lambda s, n: F.struct((s["at"] + n).alias("at"), F.array_append(s["starts"], s["at"]).alias("starts")))
+        return F.flatten(F.zip_with(blocks, starts["starts"], lambda block, at: F.aggregate(
+            block, F.struct(at.alias("at"), nothing.alias("spans")), step)["spans"]))
+
+    # A transform over one element evaluates its input once, however often the function uses it.
+    blocks = F.transform(F.array(found), in_blocks)
+    return F.transform(blocks, placed)[0]
 
 
 def find_secrets(docs: DataFrame, rules: list[SecretRule] = RULES) -> DataFrame:
