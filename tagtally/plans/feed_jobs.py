@@ -9,6 +9,7 @@ from tagtally.functions.tags import is_tag
 from tagtally.functions.text import space_tokens
 from tagtally.functions.times import utc_hour
 from tagtally.operators import feed as feed_ops
+from tagtally.operators.schema_profile import schema_profile
 from tagtally.operators.tracks import distinct_tracks
 from tagtally.plans.inputs import Inputs
 from tagtally.sources.workspace import written
@@ -137,3 +138,8 @@ def language_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     posts = feed_ops.parse_posts(Inputs(spark, tables_dir).feed)
     return (posts.groupBy(utc_hour(F.col("arrival_ts")).alias("hour"), "lang")
             .agg(F.count(F.lit(1)).alias("posts")))
+
+
+def feed_schema_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every field of the feed's JSON objects with its types, to notice what the provider adds, drops or changes."""
+    return schema_profile(Inputs(spark, tables_dir).feed)
