@@ -3,18 +3,19 @@
 A delivery is a redelivery when a *kept* delivery of the same post arrived
 at most ``window`` before it; lines are taken in order of arrival time,
 then line id.  Which delivery is kept depends on the ones kept before it,
-so the rule is a scan per post.  Only posts with two or more distinct
-lines need the scan; it runs per post in ``applyInPandas`` on just the
-(line_id, arrival_ts) pairs of that post.
+so the rule is a scan in that order.  Spark brings the deliveries of each post
+together and sorts them; every task then reads its rows once, many posts at a
+time, and remembers no more than the last row.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tagtally.functions.shipping import ship_with_tasks
 
@@ -23,13 +24,6 @@ ship_with_tasks(__name__)
 # Redelivery window, in microseconds (one hour).
 WINDOW_MICROS = 3600 * 1_000_000
 
-_KEPT_SCHEMA = T.StructType([
-    T.StructField("post_id", T.LongType()),
-    T.StructField("line_id", T.LongType()),
-    T.StructField("arrival_ts", T.TimestampType()),
-])
-
-
 def keep_scan(times_us, window_us: int, last_kept: int | None = None) -> np.ndarray:
     """Kept mask for arrival times sorted in processing order.
 
@@ -45,26 +39,34 @@ def keep_scan(times_us, window_us: int, last_kept: int | None = None) -> np.ndar
     return keep
 
 
-def _scan_post(pdf: pd.DataFrame, window_us: int) -> pd.DataFrame:
-    pdf = pdf.sort_values(["_us", "line_id"], kind="mergesort")
-    mask = keep_scan(pdf["_us"].to_numpy(), window_us)
-    return pdf.loc[mask, ["post_id", "line_id", "arrival_ts"]]
+def _scan(window_us: int):
+    """Leaves out redeliveries and copies from rows sorted by post, arrival time and line."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_post = last_line = last_kept = None
+        for batch in batches:
+            keep = []
+            for post, us, line in zip(*(batch.column(c).to_pylist() for c in ("post_id", "_us", "line_id"))):
+                if post is None:
+                    kept = line != last_line
+                else:
+                    kept = post != last_post or (us is not None and us > last_kept + window_us)
+                if kept:
+                    last_kept = us
+                last_post, last_line = post, line
+                keep.append(kept)
+            yield batch.filter(pa.array(keep, pa.bool_()))
+    return scan
 
 
 def kept_first_deliveries(posts: DataFrame, window_micros: int = WINDOW_MICROS) -> DataFrame:
     """Deliveries kept by the redelivery rule: (line_id, post_id, arrival_ts).
 
-    ``posts`` has line_id, post_id (may be NULL) and arrival_ts; copies of a
-    line are removed first.  Posts delivered once and NULL post ids are kept
-    without any Python work.
+    ``posts`` has line_id, post_id (may be NULL) and arrival_ts; of copies of a
+    line one counts.  Lines without a post id are all kept, and spread by their
+    own id.
     """
-    lines = posts.select("line_id", "post_id", "arrival_ts").dropDuplicates(["line_id"])
-    multi = (lines.where(F.col("post_id").isNotNull()).groupBy("post_id")
-             .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("post_id"))
-    single = lines.join(multi, "post_id", "left_anti")
-    repeated = (lines.join(multi, "post_id", "left_semi")
-                .withColumn("_us", F.unix_micros("arrival_ts"))
-                .groupBy("post_id")
-                .applyInPandas(lambda pdf: _scan_post(pdf, window_micros), _KEPT_SCHEMA))
-    return single.select("line_id", "post_id", "arrival_ts").unionByName(
-        repeated.select("line_id", "post_id", "arrival_ts"))
+    lines = posts.select("line_id", "post_id", "arrival_ts", F.unix_micros("arrival_ts").alias("_us"))
+    ordered = (lines.repartition(F.coalesce("post_id", "line_id"))
+               .sortWithinPartitions("post_id", F.asc_nulls_last("_us"), "line_id"))
+    return ordered.mapInArrow(_scan(window_micros), ordered.schema).drop("_us")

@@ -90,5 +90,6 @@ def deduplicated_tag_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     inp = Inputs(spark, tables_dir)
     kept = kept_first_deliveries(feed_ops.decoded_posts(inp.feed)
                                  .select("line_id", "post_id", "arrival_ts"))
-    fwd = inp.forwarded().join(kept.select("line_id"), "line_id", "left_semi")
-    return tag_ops.as_counters(tag_ops.tag_totals(tag_ops.occurrences(fwd, inp.tracks, inp.tracks_df)))
+    # The tags of a line are found first, so that the join moves them and not the whole lines.
+    used = tag_ops.occurrences(inp.forwarded(), inp.tracks, inp.tracks_df)
+    return tag_ops.as_counters(tag_ops.tag_totals(used.join(kept.select("line_id"), "line_id", "left_semi")))
