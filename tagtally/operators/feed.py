@@ -95,10 +95,10 @@ def keyword_posts(feed: DataFrame, tracks: TrackSet | None, tracks_df: DataFrame
     posts = decoded_posts(feed)
     if tracks is None:
         return _keyword_matches_by_join(once_per_line(posts.select("line_id", "text")), tracks_df)
-    matched = tracks.keywords_matched(lower_words(F.col("text")))
-    return once_per_line(
-        posts.where(tracks.keyword_hit(lower_words(F.col("text"))))
-        .select("line_id", matched.alias("matched")))
+    # As with the parse in with_doc, a one-row inline makes sure that each text is cut into words once.
+    tracked = F.struct(tracks.tracked_words(lower_words(F.col("text"))).alias("tracked"))
+    found = posts.select("line_id", F.inline(F.array(tracked))).where(F.size("tracked") > 0)
+    return once_per_line(found.select("line_id", tracks.keywords_matched(F.col("tracked")).alias("matched")))
 
 
 def forwarded(feed: DataFrame, tracks: TrackSet | None, tracks_df: DataFrame | None = None) -> DataFrame:

@@ -54,15 +54,23 @@ class TrackSet:
             return F.lit(False)
         return F.arrays_overlap(words, F.array(*[F.lit(x) for x in lows]))
 
-    def keywords_matched(self, words: Column) -> Column:
-        """Sorted distinct tracks (as given) whose lower-case form is a word."""
-        pairs = self.word_tracks()
-        if not pairs:
+    def tracked_words(self, words: Column) -> Column:
+        """The words of a lower-cased word array that equal a track."""
+        lows = sorted({low for _, low in self.word_tracks()})
+        if not lows:
+            return F.array().cast("array<string>")
+        return F.filter(words, lambda w: w.isin(lows))
+
+    def keywords_matched(self, tracked: Column) -> Column:
+        """Sorted tracks (as given) of distinct ``tracked_words``."""
+        by_word: dict[str, list[str]] = {}
+        for track, low in self.word_tracks():
+            by_word.setdefault(low, []).append(track)
+        if not by_word:
             return F.array().cast("array<string>")
-        lit_pairs = F.array(*[F.struct(F.lit(t).alias("track"), F.lit(low).alias("low"))
-                              for t, low in sorted(pairs)])
-        hits = F.filter(lit_pairs, lambda p: F.array_contains(words, p["low"]))
-        return F.array_sort(F.array_distinct(F.transform(hits, lambda p: p["track"])))
+        tracks = F.create_map(*[c for low, given in by_word.items()
+                                for c in (F.lit(low), F.array(*[F.lit(t) for t in given]))])
+        return F.array_sort(F.flatten(F.transform(tracked, lambda w: tracks[w])))
 
 
 def distinct_tracks(tracks_df: DataFrame) -> DataFrame:
