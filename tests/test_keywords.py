@@ -16,3 +16,8 @@ def matches(spark, texts, tracks):
 def test_all_spellings_of_a_matched_keyword_are_listed(spark):
     found = matches(spark, ["At the METRO, metro or Park", "parks", "a b", ""], ["metro", "Metro", "park", "park", "a b", ""])
     assert {r["line_id"]: r["matched"] for r in found.collect()} == {0: ["Metro", "metro", "park"]}
+
+
+def test_words_are_cut_once(spark):
+    plan = matches(spark, ["x"], ["a", "b"])._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1
