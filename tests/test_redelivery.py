@@ -1,8 +1,12 @@
 """Redelivered posts are left out in one pass over sorted rows."""
 
 import datetime as dt
+import json
 
 from tagtally.operators.redelivery import kept_first_deliveries
+from tagtally.plans import stream_jobs
+from tagtally.sources import tables
+from tagtally.sources.workspace import run_folder
 
 NOON = dt.datetime(2024, 5, 6, 12)
 
@@ -24,3 +28,13 @@ def test_a_post_is_kept_again_after_an_hour_without_a_kept_delivery(spark):
 def test_python_is_not_called_for_each_post(spark):
     plan = kept_first_deliveries(deliveries(spark, (1, 7, 0), (2, 7, 1)))._jdf.queryExecution().executedPlan().toString()
     assert "MapInArrow" in plan and "FlatMapGroups" not in plan
+
+
+def test_a_stream_of_posts_is_scanned_once(spark):
+    tables_dir = run_folder(spark, "test-redelivery")
+    value = json.dumps({"id": 7, "text": "", "created_at": ""})
+    spark.createDataFrame([(line, NOON + dt.timedelta(minutes=m), None, value) for line, m in ((1, 0), (2, 9), (3, 70))],
+                          tables.FEED_LINES_SCHEMA).write.parquet(f"{tables_dir}/feed_lines.parquet")
+    kept = stream_jobs.dedup_posts_stream(spark, tables_dir)
+    assert sorted(r["line_id"] for r in kept.collect()) == [1, 3]
+    assert "FlatMapGroups" not in kept._jdf.queryExecution().executedPlan().toString()
