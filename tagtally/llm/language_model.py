@@ -9,7 +9,7 @@ The model spells a text subword by subword, each predicted by attention to the
 subwords before it.  Every subword of the vocabulary is told apart, and the pair
 counts that the model starts from cover all training texts; like word counts, the
 commonest go to every task and all others are joined.  The attention is first
-trained on a few texts, then by all tasks at once on a fixed share of the corpus.
+started on a few texts, then trained by all tasks at once on every training text.
 """
 
 from __future__ import annotations
@@ -33,8 +33,6 @@ from tagtally.sources.workspace import shared_root
 
 #: Texts that the attention starts on, at most.
 FIRST_TEXTS = 2000
-#: After that it is trained on one of so many texts of the whole corpus.
-TEXTS_A_LESSON = 10
 #: Common words whose counts are sent to every task, at most.
 COMMON_WORDS = 200_000
 #: Common pairs of subwords whose counts are sent to every task, at most.
@@ -206,7 +204,7 @@ def score_texts(docs: DataFrame, training: Column, ranks: dict[bytes, int]) -> D
     first = [subwords.ids(_words(r["text"])) for r in learned.where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id")
              .orderBy(*order).select("text").toLocalIterator()]
     model = attention.train(model, first, steps=1500)
-    model = train_on_all(learned.where(F.pmod(F.xxhash64("doc_id"), F.lit(TEXTS_A_LESSON)) == 0), model, ranks)
+    model = train_on_all(learned, model, ranks)
     sent = spark.sparkContext.broadcast((ranks, vars(model), common["word"].to_numpy(), common["count"].to_numpy(),
                                          common_pairs["key"].to_numpy(np.uint32), common_pairs["gain"].to_numpy(np.float32)))
 
