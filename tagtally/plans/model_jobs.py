@@ -1,18 +1,17 @@
 """Learned jobs: per-tag volume forecasts and a language identifier for posts.
 
-Both train with Spark's own distributed aggregates and ML estimators; no
-data is collected to the driver.
+Both train with distributed aggregates; only sums for each tag or language
+reach the driver.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagtally.operators import feed as feed_ops
 from tagtally.operators import tags as tag_ops
+from tagtally.operators.post_language import featurize, guess_languages, train_language_model
 from tagtally.plans.inputs import Inputs
 from tagtally.plans.tag_jobs import _sparse
 
@@ -56,58 +55,17 @@ def tag_volume_forecast(spark: SparkSession, tables_dir: str, horizon: int = HOR
     return forecast_counts(tag_ops.filled_gaps(_sparse(inp), last), last, horizon=horizon)
 
 
-# Character n-gram sizes and hashed feature width for the language identifier.
-NGRAM_SIZES = (1, 2, 3)
-NUM_FEATURES = 1 << 16
-
-
-def padded_text(text):
-    """Lower-cased text with a space at each end, so n-grams see word edges."""
-    return F.concat(F.lit(" "), F.lower(F.coalesce(text, F.lit(""))), F.lit(" "))
-
-
-def char_ngrams(padded):
-    """Array of the overlapping character 1- to 3-grams of a padded text.
-
-    One compiled regex pass per n-gram size: a zero-width lookahead captures
-    every n characters (code points) starting at each position.
-    """
-    parts = [F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{n}}}))"), 1) for n in NGRAM_SIZES]
-    return F.flatten(F.array(*parts))
-
-
-def featurize(posts: DataFrame) -> DataFrame:
-    """Adds ``features``: hashed counts of the text's character n-grams."""
-    grams = posts.withColumn("grams", char_ngrams(padded_text(F.col("text"))))
-    return HashingTF(inputCol="grams", outputCol="features", numFeatures=NUM_FEATURES).transform(grams).drop("grams")
-
-
-def train_language_model(labelled: DataFrame):
-    """Fits (label indexer, naive Bayes) on featurized rows with a ``lang`` label."""
-    indexer = StringIndexer(inputCol="lang", outputCol="label").fit(labelled)
-    nb = NaiveBayes(featuresCol="features", labelCol="label", smoothing=1.0, modelType="multinomial")
-    return indexer, nb.fit(indexer.transform(labelled))
-
-
-def guess_languages(indexer, model, posts: DataFrame) -> DataFrame:
-    """Adds guessed_lang and confidence (the winning class probability)."""
-    from pyspark.ml.functions import vector_to_array
-    scored = model.transform(posts)
-    named = IndexToString(inputCol="prediction", outputCol="guessed_lang", labels=indexer.labels).transform(scored)
-    return named.withColumn("confidence", F.array_max(vector_to_array(F.col("probability"))))
-
-
-def language_training_rows(inp: Inputs) -> DataFrame:
-    """Valid posts with text, featurized: line_id, lang (may be NULL), features."""
-    posts = feed_ops.parse_posts(inp.feed).where(F.col("text").isNotNull()).select("line_id", "lang", "text")
-    return featurize(posts).select("line_id", "lang", "features")
+def language_posts(inp: Inputs) -> DataFrame:
+    """Valid posts with text: line_id, lang (may be NULL), text."""
+    posts = feed_ops.decoded_posts(inp.feed).where(F.col("text").isNotNull())
+    return feed_ops.once_per_line(posts.select("line_id", "lang", "text"))
 
 
 def post_language_guess(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train on posts that declare a language (other than 'und') and guess the
     language of valid posts whose lang is missing, null or not a string."""
-    rows = language_training_rows(Inputs(spark, tables_dir)).persist()
-    labelled = rows.where(F.col("lang").isNotNull() & (F.col("lang") != "und"))
-    indexer, model = train_language_model(labelled)
-    todo = rows.where(F.col("lang").isNull())
-    return guess_languages(indexer, model, todo).select("line_id", "guessed_lang", "confidence")
+    # Texts are kept, not their features, which take several times the space.
+    posts = language_posts(Inputs(spark, tables_dir)).persist()
+    labelled = featurize(posts.where(F.col("lang") != "und"))
+    return guess_languages(*train_language_model(labelled), featurize(posts.where(F.col("lang").isNull()))).select(
+        "line_id", "guessed_lang", "confidence")
