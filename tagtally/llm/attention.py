@@ -63,6 +63,11 @@ def blocks_of(texts: list[np.ndarray], subwords: int) -> tuple[np.ndarray, np.nd
     return inputs, before, targets.reshape(-1, BLOCK)
 
 
+def _row_sums(rows: np.ndarray) -> np.ndarray:
+    """Sums over the last axis, which stays; for short rows this is several times as fast as ``sum``."""
+    return np.einsum("bsi->bs", rows)[..., None]
+
+
 @dataclass
 class AttentionModel:
     """Query, key and value of each symbol, key and query of each place, output weights, and what pair counts tell.
@@ -98,10 +103,10 @@ class AttentionModel:
         score += AHEAD
         score += np.where(seen == marks(self.subwords)[2], np.float32(-40), np.float32(0))[:, None]
         np.exp(score, out=score)
-        total = score.sum(2, keepdims=True)
+        total = _row_sums(score)
         found = score @ value
         found /= total
-        logits = found @ self.output.T
+        logits = (found.reshape(-1, WIDTH) @ self.output.T).reshape(*inputs.shape, CLASSES)
         logits += self.company.take(inputs, 0)
         return seen, query, key, value, (score, total), found, logits
 
@@ -117,7 +122,7 @@ class AttentionModel:
             chosen = np.take_along_axis(logits, group[..., None], 2)[..., 0]
             chosen += self.rarity[target] - self.total[inputs[some]] - self.company[inputs[some], group]
             # The logits stay small: company holds logs of probabilities and the rest is trained from zero.
-            found[some] = chosen - np.log(np.exp(logits, out=logits).sum(2))
+            found[some] = chosen - np.log(_row_sums(np.exp(logits, out=logits)))[..., 0]
         return found[targets >= 0].astype(np.float64)
 
 
@@ -198,24 +203,27 @@ def train(model: AttentionModel, texts: list[np.ndarray], steps: int | None = No
         some = draw.integers(0, len(inputs), batch)
         x, target = inputs[some], targets[some]
         seen, query, key, value, (score, total), found, logits = model.forward(x, before[some])
-        score = score / total
-        slope = np.exp(logits - logits.max(2, keepdims=True))
-        slope /= slope.sum(2, keepdims=True)
+        score /= total
+        slope = np.exp(logits, out=logits)
+        slope /= _row_sums(slope)
         real = target >= 0
         slope[np.nonzero(real) + (model.classes[target[real]],)] -= 1
-        slope *= real[..., None] / max(real.sum(), 1)
+        slope *= (real / max(real.sum(), 1)).astype(np.float32)[..., None]
         to_found = slope @ model.output
         to_score = to_found @ value.transpose(0, 2, 1)
-        to_score = score * (to_score - (to_score * score).sum(2, keepdims=True)) / np.float32(WIDTH ** 0.5)
+        to_score -= np.einsum("bst,bst->bs", to_score, score)[..., None]
+        to_score *= score
+        to_score *= np.float32(WIDTH ** -0.5)
         to_query, to_key, to_value = to_score @ key, to_score.transpose(0, 2, 1) @ query, score.transpose(0, 2, 1) @ to_found
-        # Only the symbols of these blocks change.
-        symbols, place = np.unique(seen, return_inverse=True)
-        place = place.reshape(seen.shape)
-        slopes = {n: np.zeros((len(symbols), WIDTH), np.float32) for n in TRAINED[:3]}
-        np.add.at(slopes["query"], place[:, BLOCK:], to_query)
-        np.add.at(slopes["key"], place, to_key)
-        np.add.at(slopes["value"], place, to_value)
-        slopes |= {"query_place": to_query.sum(0), "key_place": to_key.sum(0), "output": np.einsum("bsw,bsv->vw", found, slope, optimize=True)}
+        # Only the symbols of these blocks change; their places are sorted, so that each symbol's slopes are added in one go.
+        order = np.argsort(seen.astype(np.uint16), axis=None, kind="stable")
+        sorted_symbols = seen.ravel()[order]
+        first = np.flatnonzero(np.r_[True, sorted_symbols[1:] != sorted_symbols[:-1]])
+        symbols = sorted_symbols[first]
+        by_place = np.zeros((*seen.shape, 3 * WIDTH), np.float32)
+        by_place[:, BLOCK:, :WIDTH], by_place[..., WIDTH:-WIDTH], by_place[..., -WIDTH:] = to_query, to_key, to_value
+        slopes = dict(zip(TRAINED, np.split(np.add.reduceat(by_place.reshape(-1, 3 * WIDTH).take(order, 0), first), 3, axis=1)))
+        slopes |= {"query_place": to_query.sum(0), "key_place": to_key.sum(0), "output": slope.reshape(-1, CLASSES).T @ found.reshape(-1, WIDTH)}
         now = rate * (1 - step / (steps + 1))
         for n in TRAINED:
             rows = symbols if n in TRAINED[:3] else slice(None)
