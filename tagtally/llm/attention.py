@@ -70,16 +70,14 @@ def _row_sums(rows: np.ndarray) -> np.ndarray:
 
 @dataclass
 class AttentionModel:
-    """Query, key and value of each symbol, key and query of each place, output weights, and what pair counts tell.
+    """Query, key and value of each symbol in one row, key and query of each place, output weights, and what pair counts tell.
 
     ``company`` has the log-probability of each class after each input, ``total``
     the log of each input's pairs, and ``rarity`` the log of the pairs that each
     symbol is taken to have after any other.
     """
 
-    query: np.ndarray
-    key: np.ndarray
-    value: np.ndarray
+    symbols: np.ndarray
     query_place: np.ndarray
     key_place: np.ndarray
     output: np.ndarray
@@ -90,13 +88,14 @@ class AttentionModel:
 
     @property
     def subwords(self) -> int:
-        return len(self.query) - 3
+        return len(self.symbols) - 3
 
     def forward(self, inputs: np.ndarray, before: np.ndarray):
         seen = np.concatenate([before, inputs], 1)
-        query = self.query.take(inputs, 0) + self.query_place
-        key = self.key.take(seen, 0) + self.key_place
-        value = self.value.take(seen, 0)
+        found = self.symbols.take(seen, 0)
+        query = found[:, BLOCK:, :WIDTH] + self.query_place
+        key = found[..., WIDTH:-WIDTH] + self.key_place
+        value = found[..., -WIDTH:]
         score = query @ key.transpose(0, 2, 1)
         score *= np.float32(WIDTH ** -0.5)
         # A symbol sees itself and what stands before it, but no padding.
@@ -128,15 +127,16 @@ class AttentionModel:
 
     def rows(self) -> np.ndarray:
         """All that training changes, as rows of one width."""
-        return np.concatenate([getattr(self, n) for n in TRAINED])
+        return np.concatenate([getattr(self, n).reshape(-1, WIDTH) for n in TRAINED])
 
     def with_rows(self, rows: np.ndarray) -> AttentionModel:
-        ends = np.cumsum([len(getattr(self, n)) for n in TRAINED])[:-1]
-        return replace(self, **dict(zip(TRAINED, np.split(rows.astype(np.float32), ends))))
+        ends = np.cumsum([getattr(self, n).size // WIDTH for n in TRAINED])[:-1]
+        parts = zip(TRAINED, np.split(rows.astype(np.float32), ends))
+        return replace(self, **{n: part.reshape(getattr(self, n).shape) for n, part in parts})
 
 
-#: The first three have a row for each symbol.
-TRAINED = ("query", "key", "value", "query_place", "key_place", "output")
+#: The first has a row for each symbol.
+TRAINED = ("symbols", "query_place", "key_place", "output")
 
 
 def companions(counts: np.ndarray) -> np.ndarray:
@@ -182,7 +182,7 @@ def new_model(expected: np.ndarray, classes: np.ndarray, followed: np.ndarray, s
     total = followed.sum(1) + SMOOTHING
     company = (followed + np.bincount(classes, expected, CLASSES)) / total[:, None]
     symbols = len(followed)
-    return AttentionModel(small(symbols, WIDTH), small(symbols, WIDTH), small(symbols, WIDTH), small(BLOCK, WIDTH),
+    return AttentionModel(np.concatenate([small(symbols, WIDTH) for _ in range(3)], 1), small(BLOCK, WIDTH),
                           small(2 * BLOCK, WIDTH), np.zeros((CLASSES, WIDTH), np.float32), classes,
                           np.log(company + 1e-12).astype(np.float32), np.log(total).astype(np.float32),
                           np.log(expected).astype(np.float32))
@@ -209,7 +209,7 @@ def train(model: AttentionModel, texts: list[np.ndarray], steps: int | None = No
         real = target >= 0
         slope[np.nonzero(real) + (model.classes[target[real]],)] -= 1
         slope *= (real / max(real.sum(), 1)).astype(np.float32)[..., None]
-        to_found = slope @ model.output
+        to_found = (slope.reshape(-1, CLASSES) @ model.output).reshape(found.shape)
         to_score = to_found @ value.transpose(0, 2, 1)
         to_score -= np.einsum("bst,bst->bs", to_score, score)[..., None]
         to_score *= score
@@ -222,12 +222,14 @@ def train(model: AttentionModel, texts: list[np.ndarray], steps: int | None = No
         symbols = sorted_symbols[first]
         by_place = np.zeros((*seen.shape, 3 * WIDTH), np.float32)
         by_place[:, BLOCK:, :WIDTH], by_place[..., WIDTH:-WIDTH], by_place[..., -WIDTH:] = to_query, to_key, to_value
-        slopes = dict(zip(TRAINED, np.split(np.add.reduceat(by_place.reshape(-1, 3 * WIDTH).take(order, 0), first), 3, axis=1)))
-        slopes |= {"query_place": to_query.sum(0), "key_place": to_key.sum(0), "output": slope.reshape(-1, CLASSES).T @ found.reshape(-1, WIDTH)}
+        slopes = {"symbols": np.add.reduceat(by_place.reshape(-1, 3 * WIDTH).take(order, 0), first),
+                  "query_place": to_query.sum(0), "key_place": to_key.sum(0),
+                  "output": slope.reshape(-1, CLASSES).T @ found.reshape(-1, WIDTH)}
         now = rate * (1 - step / (steps + 1))
         for n in TRAINED:
-            rows = symbols if n in TRAINED[:3] else slice(None)
-            means[n][rows] = mean = 0.9 * means[n][rows] + 0.1 * slopes[n]
-            squares[n][rows] = square = 0.99 * squares[n][rows] + 0.01 * slopes[n] ** 2
-            getattr(model, n)[rows] -= now * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
+            rows = symbols if n == "symbols" else np.arange(len(means[n]))
+            means[n][rows] = mean = 0.9 * means[n].take(rows, 0) + 0.1 * slopes[n]
+            squares[n][rows] = square = 0.99 * squares[n].take(rows, 0) + 0.01 * slopes[n] ** 2
+            change = now / (1 - 0.9 ** step) * mean / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
+            getattr(model, n)[rows] = getattr(model, n).take(rows, 0) - change
     return model

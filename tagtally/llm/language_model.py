@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tagtally.llm import attention
 from tagtally.llm.texts import documents, id_remainder
-from tagtally.sources.workspace import shared_root
+from tagtally.sources.workspace import written
 
 #: Texts that the attention starts on, at most.
 FIRST_TEXTS = 2000
@@ -84,25 +84,37 @@ def read_ranks(folder: str | None = None) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def corpus_counts(texts: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """``kind, key, count`` over all rows of ``text`` (bytes): words by hash, and pairs of subwords."""
+def spelled(texts: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """The rows with ``symbols``, the subword ids of their ``text`` (bytes), kept in files as several steps read them."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("binary")
+    def spell(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         subwords = Subwords(ranks)
+        for batch in batches:
+            yield pd.Series([subwords.ids(_words(text)).tobytes() for text in batch], dtype=object)
+
+    return written(texts.withColumn("symbols", spell("text")), "spelled_texts")
+
+
+def _ids(symbols: pd.Series) -> list[np.ndarray]:
+    return [np.frombuffer(ids, np.uint16) for ids in symbols]
+
+
+def corpus_counts(texts: DataFrame, subwords: int) -> DataFrame:
+    """``kind, key, count`` over all ``spelled`` rows: words by hash, and pairs of subwords."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             words: Counter = Counter()
-            ids = []
             for text in batch["text"]:
-                found = _words(text)
-                words.update(found)
-                ids.append(subwords.ids(found))
+                words.update(_words(text))
             words[END_WORD] += len(batch)
-            pairs, times = np.unique(attention.pairs_of(ids, len(ranks)), return_counts=True)
+            pairs, times = np.unique(attention.pairs_of(_ids(batch["symbols"]), subwords), return_counts=True)
             for kind, keys, counts in ((WORD, _hashes(list(words)), np.fromiter(words.values(), np.int64, len(words))),
                                        (PAIR, pairs.astype(np.int64), times)):
                 yield pd.DataFrame({"kind": np.int32(kind), "key": keys, "count": counts})
 
-    return texts.select("text").mapInPandas(count, "kind int, key long, count long").groupBy("kind", "key").agg(
+    return texts.select("text", "symbols").mapInPandas(count, "kind int, key long, count long").groupBy("kind", "key").agg(
         F.sum("count").alias("count"))
 
 
@@ -133,30 +145,29 @@ def untrained(pairs: DataFrame, subwords: int) -> tuple[attention.AttentionModel
     return attention.new_model(expected, classes, followed), expected
 
 
-def train_on_all(texts: DataFrame, model: attention.AttentionModel, ranks: dict[bytes, int]) -> attention.AttentionModel:
-    """Train the model in every task on the task's rows of ``text``, and average what the tasks learned.
+def train_on_all(texts: DataFrame, model: attention.AttentionModel, subwords: int) -> attention.AttentionModel:
+    """Train the model in every task on the task's ``spelled`` rows, and average what the tasks learned.
 
     A symbol's average is weighted by how often each task met it, so what only
     few texts hold counts in full.
     """
-    sent = texts.sparkSession.sparkContext.broadcast((ranks, vars(model)))
+    sent = texts.sparkSession.sparkContext.broadcast(vars(model))
     values = [f"v{i}" for i in range(attention.WIDTH)]
 
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ranks, parts = sent.value
-        subwords, model = Subwords(ranks), attention.AttentionModel(**parts)
-        seen = np.zeros(len(ranks) + 3)
+        model = attention.AttentionModel(**sent.value)
+        seen = np.zeros(subwords + 3)
         for batch in batches:
-            ids = [subwords.ids(_words(text)) for text in batch["text"]]
+            ids = _ids(batch["symbols"])
             model = attention.train(model, ids, rate=0.004)
             seen += np.bincount(np.concatenate([*ids, np.zeros(0, np.uint16)]), minlength=len(seen))
-            seen[attention.marks(len(ranks))[1]] += len(ids)
+            seen[attention.marks(subwords)[1]] += len(ids)
         rows = model.rows()
-        weights = np.r_[seen, seen, seen, np.full(len(rows) - 3 * len(seen), seen.sum())]
+        weights = np.r_[np.repeat(seen, 3), np.full(len(rows) - 3 * len(seen), seen.sum())]
         met = np.flatnonzero(weights)
         yield pd.DataFrame(rows[met].astype(np.float64) * weights[met, None], columns=values).assign(row=met, weight=weights[met])
 
-    learned = (texts.select("text").mapInPandas(learn, ", ".join(f"{v} double" for v in [*values, "weight"]) + ", row long")
+    learned = (texts.select("symbols").mapInPandas(learn, ", ".join(f"{v} double" for v in [*values, "weight"]) + ", row long")
                .groupBy("row").agg(*[(F.sum(v) / F.sum("weight")).alias(v) for v in values]).toPandas())
     rows = model.rows()
     rows[learned["row"].to_numpy(np.int64)] = learned[values].to_numpy()
@@ -181,11 +192,10 @@ def score_texts(docs: DataFrame, training: Column, ranks: dict[bytes, int]) -> D
     whole texts; a null or empty text has only its end.  Without training rows
     every word is unknown and all subwords count as equally likely.
     """
-    shared_root(docs.sparkSession)
     spark = docs.sparkSession
-    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"), training.alias("training"))
+    texts = spelled(docs.select("doc_id", F.col("text").cast("binary").alias("text"), training.alias("training")), ranks)
     learned = texts.where("training")
-    counts = corpus_counts(learned, ranks).checkpoint()
+    counts = corpus_counts(learned, len(ranks)).checkpoint()
     words = counts.where(F.col("kind") == WORD).select(F.col("key").alias("word"), "count")
     total = words.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("tokens"), F.count("*").alias("words")).first()
     spread = total["tokens"] + total["words"] + 1
@@ -197,30 +207,29 @@ def score_texts(docs: DataFrame, training: Column, ranks: dict[bytes, int]) -> D
     gains = pairs.join(_by_symbol(spark, "after", "expected", expected), "after").select(
         "key", "count", F.log1p(F.col("count") / F.col("expected")).alias("gain"))
     common_pairs = _common(gains, COMMON_PAIRS).select("key", "gain").toPandas()
-    subwords = Subwords(ranks)
     # Ids are chosen first, so that only the chosen texts leave their tasks.
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
     chosen = learned.where("text IS NOT NULL").select("doc_id").orderBy(*order).limit(FIRST_TEXTS).distinct()
-    first = [subwords.ids(_words(r["text"])) for r in learned.where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id")
-             .orderBy(*order).select("text").toLocalIterator()]
+    first = [np.frombuffer(r["symbols"], np.uint16) for r in learned.where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id")
+             .orderBy(*order).select("symbols").toLocalIterator()]
     model = attention.train(model, first, steps=1500)
-    model = train_on_all(learned, model, ranks)
-    sent = spark.sparkContext.broadcast((ranks, vars(model), common["word"].to_numpy(), common["count"].to_numpy(),
+    model = train_on_all(learned, model, len(ranks))
+    sent = spark.sparkContext.broadcast((vars(model), common["word"].to_numpy(), common["count"].to_numpy(),
                                          common_pairs["key"].to_numpy(np.uint32), common_pairs["gain"].to_numpy(np.float32)))
 
     @F.pandas_udf(SCORED)
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        ranks, parts, common_words, common_counts, pair_keys, pair_gains = sent.value
-        subwords, model = Subwords(ranks), attention.AttentionModel(**parts)
+    def score(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        parts, common_words, common_counts, pair_keys, pair_gains = sent.value
+        model = attention.AttentionModel(**parts)
         # One entry more, for words and pairs that are not common.
         base_logs = np.r_[np.log10((common_counts + 1) / spread), -np.log10(spread)]
         pair_place, pair_gains = pd.Index(pair_keys), np.r_[pair_gains, np.float32(0)]
-        for batch in batches:
+        for batch, symbols in batches:
             rows = []
             for start in range(0, len(batch), TEXTS_AT_ONCE):
                 found = [_words(text) for text in batch.iloc[start:start + TEXTS_AT_ONCE]]
-                ids = [subwords.ids(f) for f in found]
-                pairs = attention.pairs_of(ids, len(ranks))
+                ids = _ids(symbols.iloc[start:start + TEXTS_AT_ONCE])
+                pairs = attention.pairs_of(ids, model.subwords)
                 at = pair_place.get_indexer(pairs)
                 likely = model.log_probabilities(ids) + pair_gains[at]
                 pair_ends = np.cumsum([len(i) + 1 for i in ids])
@@ -240,7 +249,7 @@ def score_texts(docs: DataFrame, training: Column, ranks: dict[bytes, int]) -> D
                                  np.repeat(np.int32([WORD, PAIR]), [len(rest), len(others)])))
             yield pd.DataFrame(rows, columns=["tokens", "known", "base", "score", "rest", "times", "kinds"])
 
-    scored = (texts.select("doc_id", score.asNondeterministic()("text").alias("s")).select("doc_id", "s.*")
+    scored = (texts.select("doc_id", score.asNondeterministic()("text", "symbols").alias("s")).select("doc_id", "s.*")
               .withColumn("row", F.monotonically_increasing_id()).checkpoint())
     rest = scored.select("row", F.explode(F.arrays_zip("rest", "times", "kinds")).alias("w")).select(
         "row", "w.times", F.col("w.kinds").alias("kind"), F.col("w.rest").alias("key"))
