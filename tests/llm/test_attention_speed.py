@@ -22,3 +22,11 @@ def test_a_sent_model_trains_as_fast():
 
     times = np.array([(seconds(made), seconds(sent)) for _ in range(5)]).min(0)
     assert times[1] < 1.7 * times[0]
+
+
+def test_rows_of_a_symbol_lie_together():
+    model = attention.new_model(np.ones(8), np.arange(8) % attention.CLASSES, np.ones((10, attention.CLASSES)))
+    rows = model.rows()
+    assert np.array_equal(rows[3 * 4:3 * 5].ravel(), model.symbols[4])
+    again = model.with_rows(rows)
+    assert all(np.array_equal(getattr(again, n), getattr(model, n)) for n in attention.TRAINED)
