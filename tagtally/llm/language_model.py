@@ -16,12 +16,12 @@ from __future__ import annotations
 
 import base64
 import os
-from array import array
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,8 +37,6 @@ FIRST_TEXTS = 2000
 COMMON_WORDS = 200_000
 #: Common pairs of subwords whose counts are sent to every task, at most.
 COMMON_PAIRS = 1_000_000
-#: Words whose subwords a task remembers.
-REMEMBERED_WORDS = 300_000
 #: Texts that a task scores together.
 TEXTS_AT_ONCE = 100
 #: The end of a text, as a word; it holds white space, so no word equals it.
@@ -51,30 +49,58 @@ WORD, PAIR = 0, 1
 
 
 class Subwords:
-    """Subword ids of words, each read with a space before it."""
+    """Cuts words into subword ids, each word read with a space before it."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.encoding = tiktoken.Encoding("subwords", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.known: dict[bytes, bytes] = {}
-
-    def _learn(self, word: bytes) -> bytes:
-        if len(self.known) >= REMEMBERED_WORDS:
-            self.known.clear()
-        ids = array("H", self.encoding.encode_ordinary(" " + word.decode("utf-8", "replace"))).tobytes()
-        self.known[word] = ids
-        return ids
-
-    def ids(self, words: list[bytes]) -> np.ndarray:
-        """The ids of all words, one after another; every word has at least one."""
-        known, learn = self.known.get, self._learn
-        return np.frombuffer(b"".join([known(w) or learn(w) for w in words]), np.uint16)
-
-
-def _words(text: bytes | None) -> list[bytes]:
-    return text.lower().split() if text else []
-
-
-def _hashes(words: list[bytes]) -> np.ndarray:
+        self.spaced = np.zeros(max(ranks.values()) + 1, bool)
+        self.spaced[[rank for token, rank in ranks.items() if token.startswith(b" ")]] = True
+
+    def cut(self, words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, one after another, and where each word starts; every word has at least one."""
+        if not len(words):
+            return np.zeros(0, np.uint16), np.zeros(0, np.int64)
+        ids = np.array(self.encoding.encode_ordinary(" " + b" ".join(words).decode("utf-8", "replace")), np.uint16)
+        starts = np.flatnonzero(self.spaced[ids])
+        if len(starts) < len(words):
+            # Unicode white space at the edge of a word was joined with the space between two words.
+            alone = [self.encoding.encode_ordinary(" " + word.decode("utf-8", "replace")) for word in words]
+            return np.concatenate(alone).astype(np.uint16), np.cumsum([0, *map(len, alone[:-1])])
+        return ids, starts
+
+
+class SpelledTexts:
+    """Texts as places in the list of their distinct ``words``, each of which is cut into subwords once."""
+
+    def __init__(self, texts: Sequence[bytes | None], subwords: Subwords):
+        lowered = pc.ascii_lower(pc.fill_null(pa.array(texts, pa.binary()), b"").view(pa.string()))
+        parts = pc.ascii_split_whitespace(lowered)
+        found = parts.flatten().dictionary_encode()
+        # White space at either end of a text leaves an empty word there.
+        lengths = pc.binary_length(found.dictionary).to_numpy()
+        places = found.indices.to_numpy()
+        real = lengths[places] > 0
+        self.words = found.dictionary.view(pa.binary()).to_numpy(zero_copy_only=False)[lengths > 0]
+        self.places = (np.cumsum(lengths > 0) - 1)[places[real]].astype(np.int32)
+        self.ends = np.r_[0, np.cumsum(real)][parts.offsets.to_numpy()]
+        self.cut, self.starts = subwords.cut(self.words)
+        self.sizes = np.diff(self.starts, append=len(self.cut))
+
+    def ids(self, first: int = 0, last: int | None = None) -> list[np.ndarray]:
+        """The subword ids of each text, or of those from ``first`` up to ``last``."""
+        found = []
+        last = len(self.ends) - 1 if last is None else min(last, len(self.ends) - 1)
+        for start in range(first, last, TEXTS_AT_ONCE):
+            ends = self.ends[start:min(start + TEXTS_AT_ONCE, last) + 1]
+            places = self.places[ends[0]:ends[-1]]
+            sizes = self.sizes[places]
+            before = np.r_[0, np.cumsum(sizes)]
+            ids = self.cut[np.repeat(self.starts[places] - before[:-1], sizes) + np.arange(before[-1])]
+            found += np.split(ids, before[ends[1:-1] - ends[0]])
+        return found
+
+
+def _hashes(words: Sequence[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)).view(np.int64)
 
 
@@ -90,16 +116,10 @@ def corpus_counts(texts: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         subwords = Subwords(ranks)
         for batch in batches:
-            words: Counter = Counter()
-            ids = []
-            for text in batch["text"]:
-                found = _words(text)
-                words.update(found)
-                ids.append(subwords.ids(found))
-            words[END_WORD] += len(batch)
-            pairs, times = np.unique(attention.pairs_of(ids, len(ranks)), return_counts=True)
-            for kind, keys, counts in ((WORD, _hashes(list(words)), np.fromiter(words.values(), np.int64, len(words))),
-                                       (PAIR, pairs.astype(np.int64), times)):
+            texts = SpelledTexts(batch["text"], subwords)
+            pairs, times = np.unique(attention.pairs_of(texts.ids(), len(ranks)), return_counts=True)
+            words = np.r_[np.bincount(texts.places, minlength=len(texts.words)), len(batch)]
+            for kind, keys, counts in ((WORD, _hashes([*texts.words, END_WORD]), words), (PAIR, pairs.astype(np.int64), times)):
                 yield pd.DataFrame({"kind": np.int32(kind), "key": keys, "count": counts})
 
     return texts.select("text").mapInPandas(count, "kind int, key long, count long").groupBy("kind", "key").agg(
@@ -147,7 +167,7 @@ def train_on_all(texts: DataFrame, model: attention.AttentionModel, ranks: dict[
         subwords, model = Subwords(ranks), attention.AttentionModel(**parts)
         seen = np.zeros(len(ranks) + 3)
         for batch in batches:
-            ids = [subwords.ids(_words(text)) for text in batch["text"]]
+            ids = SpelledTexts(batch["text"], subwords).ids()
             model = attention.train(model, ids, rate=0.004)
             seen += np.bincount(np.concatenate([*ids, np.zeros(0, np.uint16)]), minlength=len(seen))
             seen[attention.marks(len(ranks))[1]] += len(ids)
@@ -197,13 +217,12 @@ def score_texts(docs: DataFrame, training: Column, ranks: dict[bytes, int]) -> D
     gains = pairs.join(_by_symbol(spark, "after", "expected", expected), "after").select(
         "key", "count", F.log1p(F.col("count") / F.col("expected")).alias("gain"))
     common_pairs = _common(gains, COMMON_PAIRS).select("key", "gain").toPandas()
-    subwords = Subwords(ranks)
     # Ids are chosen first, so that only the chosen texts leave their tasks.
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
     chosen = learned.where("text IS NOT NULL").select("doc_id").orderBy(*order).limit(FIRST_TEXTS).distinct()
-    first = [subwords.ids(_words(r["text"])) for r in learned.where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id")
+    first = [r["text"] for r in learned.where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id")
              .orderBy(*order).select("text").toLocalIterator()]
-    model = attention.train(model, first, steps=1500)
+    model = attention.train(model, SpelledTexts(first, Subwords(ranks)).ids(), steps=1500)
     model = train_on_all(learned, model, ranks)
     sent = spark.sparkContext.broadcast((ranks, vars(model), common["word"].to_numpy(), common["count"].to_numpy(),
                                          common_pairs["key"].to_numpy(np.uint32), common_pairs["gain"].to_numpy(np.float32)))
@@ -217,21 +236,24 @@ def score_texts(docs: DataFrame, training: Column, ranks: dict[bytes, int]) -> D
         pair_place, pair_gains = pd.Index(pair_keys), np.r_[pair_gains, np.float32(0)]
         for batch in batches:
             rows = []
+            texts = SpelledTexts(batch, subwords)
+            # The end of a text stands after all other words.
+            word_hashes = _hashes([*texts.words, END_WORD])
+            word_place = np.searchsorted(common_words, word_hashes)
+            word_place[np.r_[common_words, 0][word_place] != word_hashes] = len(common_words)
             for start in range(0, len(batch), TEXTS_AT_ONCE):
-                found = [_words(text) for text in batch.iloc[start:start + TEXTS_AT_ONCE]]
-                ids = [subwords.ids(f) for f in found]
+                ids = texts.ids(start, start + TEXTS_AT_ONCE)
                 pairs = attention.pairs_of(ids, len(ranks))
                 at = pair_place.get_indexer(pairs)
                 likely = model.log_probabilities(ids) + pair_gains[at]
                 pair_ends = np.cumsum([len(i) + 1 for i in ids])
                 pair_starts = np.r_[0, pair_ends[:-1]]
                 scores = np.add.reduceat(likely, pair_starts) / np.log(10)
-                hashes = _hashes([w for f in found for w in (*f, END_WORD)])
-                place = np.searchsorted(common_words, hashes)
-                there = np.r_[common_words, 0][place] == hashes
-                there &= place < len(common_words)
-                place[~there] = len(common_words)
-                ends = np.cumsum([len(f) + 1 for f in found])
+                ends = texts.ends[start:start + TEXTS_AT_ONCE + 1]
+                found = np.insert(texts.places[ends[0]:ends[-1]], ends[1:] - ends[0], len(texts.words))
+                hashes, place = word_hashes[found], word_place[found]
+                there = place < len(common_words)
+                ends = ends[1:] - ends[0] + np.arange(1, len(ends))
                 for a, b, c, d, likelihood in zip(np.r_[0, ends[:-1]], ends, pair_starts, pair_ends, scores):
                     rest, times = np.unique(hashes[a:b][~there[a:b]], return_counts=True)
                     others, other_times = np.unique(pairs[c:d][at[c:d] < 0], return_counts=True)
