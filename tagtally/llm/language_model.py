@@ -39,6 +39,8 @@ COMMON_WORDS = 200_000
 COMMON_PAIRS = 1_000_000
 #: Texts that a task scores together.
 TEXTS_AT_ONCE = 100
+#: Texts whose distinct words are cut together; more would take more memory.
+TEXTS_CUT_TOGETHER = 1000
 #: The end of a text, as a word; it holds white space, so no word equals it.
 END_WORD = b" "
 
@@ -100,6 +102,12 @@ class SpelledTexts:
         return found
 
 
+def spelled(texts: pd.Series, subwords: Subwords) -> Iterator[SpelledTexts]:
+    """The texts in order, some at a time."""
+    for start in range(0, len(texts), TEXTS_CUT_TOGETHER):
+        yield SpelledTexts(texts.iloc[start:start + TEXTS_CUT_TOGETHER], subwords)
+
+
 def _hashes(words: Sequence[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)).view(np.int64)
 
@@ -116,10 +124,15 @@ def corpus_counts(texts: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         subwords = Subwords(ranks)
         for batch in batches:
-            texts = SpelledTexts(batch["text"], subwords)
-            pairs, times = np.unique(attention.pairs_of(texts.ids(), len(ranks)), return_counts=True)
-            words = np.r_[np.bincount(texts.places, minlength=len(texts.words)), len(batch)]
-            for kind, keys, counts in ((WORD, _hashes([*texts.words, END_WORD]), words), (PAIR, pairs.astype(np.int64), times)):
+            ids, hashes, found = [], [_hashes([END_WORD])], [np.array([len(batch)])]
+            for texts in spelled(batch["text"], subwords):
+                ids += texts.ids()
+                hashes.append(_hashes(texts.words))
+                found.append(np.bincount(texts.places, minlength=len(texts.words)))
+            pairs, times = np.unique(attention.pairs_of(ids, len(ranks)), return_counts=True)
+            words, place = np.unique(np.concatenate(hashes), return_inverse=True)
+            word_times = np.bincount(place, np.concatenate(found)).astype(np.int64)
+            for kind, keys, counts in ((WORD, words, word_times), (PAIR, pairs.astype(np.int64), times)):
                 yield pd.DataFrame({"kind": np.int32(kind), "key": keys, "count": counts})
 
     return texts.select("text").mapInPandas(count, "kind int, key long, count long").groupBy("kind", "key").agg(
@@ -167,7 +180,7 @@ def train_on_all(texts: DataFrame, model: attention.AttentionModel, ranks: dict[
         subwords, model = Subwords(ranks), attention.AttentionModel(**parts)
         seen = np.zeros(len(ranks) + 3)
         for batch in batches:
-            ids = SpelledTexts(batch["text"], subwords).ids()
+            ids = [text for texts in spelled(batch["text"], subwords) for text in texts.ids()]
             model = attention.train(model, ids, rate=0.004)
             seen += np.bincount(np.concatenate([*ids, np.zeros(0, np.uint16)]), minlength=len(seen))
             seen[attention.marks(len(ranks))[1]] += len(ids)
@@ -236,30 +249,30 @@ def score_texts(docs: DataFrame, training: Column, ranks: dict[bytes, int]) -> D
         pair_place, pair_gains = pd.Index(pair_keys), np.r_[pair_gains, np.float32(0)]
         for batch in batches:
             rows = []
-            texts = SpelledTexts(batch, subwords)
-            # The end of a text stands after all other words.
-            word_hashes = _hashes([*texts.words, END_WORD])
-            word_place = np.searchsorted(common_words, word_hashes)
-            word_place[np.r_[common_words, 0][word_place] != word_hashes] = len(common_words)
-            for start in range(0, len(batch), TEXTS_AT_ONCE):
-                ids = texts.ids(start, start + TEXTS_AT_ONCE)
-                pairs = attention.pairs_of(ids, len(ranks))
-                at = pair_place.get_indexer(pairs)
-                likely = model.log_probabilities(ids) + pair_gains[at]
-                pair_ends = np.cumsum([len(i) + 1 for i in ids])
-                pair_starts = np.r_[0, pair_ends[:-1]]
-                scores = np.add.reduceat(likely, pair_starts) / np.log(10)
-                ends = texts.ends[start:start + TEXTS_AT_ONCE + 1]
-                found = np.insert(texts.places[ends[0]:ends[-1]], ends[1:] - ends[0], len(texts.words))
-                hashes, place = word_hashes[found], word_place[found]
-                there = place < len(common_words)
-                ends = ends[1:] - ends[0] + np.arange(1, len(ends))
-                for a, b, c, d, likelihood in zip(np.r_[0, ends[:-1]], ends, pair_starts, pair_ends, scores):
-                    rest, times = np.unique(hashes[a:b][~there[a:b]], return_counts=True)
-                    others, other_times = np.unique(pairs[c:d][at[c:d] < 0], return_counts=True)
-                    rows.append((b - a, int(there[a:b].sum()), float(base_logs[place[a:b]].sum()), float(likelihood),
-                                 np.r_[rest, others.astype(np.int64)], np.r_[times, other_times].astype(np.int32),
-                                 np.repeat(np.int32([WORD, PAIR]), [len(rest), len(others)])))
+            for texts in spelled(batch, subwords):
+                # The end of a text stands after all other words.
+                word_hashes = _hashes([*texts.words, END_WORD])
+                word_place = np.searchsorted(common_words, word_hashes)
+                word_place[np.r_[common_words, 0][word_place] != word_hashes] = len(common_words)
+                for start in range(0, len(texts.ends) - 1, TEXTS_AT_ONCE):
+                    ids = texts.ids(start, start + TEXTS_AT_ONCE)
+                    pairs = attention.pairs_of(ids, len(ranks))
+                    at = pair_place.get_indexer(pairs)
+                    likely = model.log_probabilities(ids) + pair_gains[at]
+                    pair_ends = np.cumsum([len(i) + 1 for i in ids])
+                    pair_starts = np.r_[0, pair_ends[:-1]]
+                    scores = np.add.reduceat(likely, pair_starts) / np.log(10)
+                    ends = texts.ends[start:start + TEXTS_AT_ONCE + 1]
+                    found = np.insert(texts.places[ends[0]:ends[-1]], ends[1:] - ends[0], len(texts.words))
+                    hashes, place = word_hashes[found], word_place[found]
+                    there = place < len(common_words)
+                    ends = ends[1:] - ends[0] + np.arange(1, len(ends))
+                    for a, b, c, d, likelihood in zip(np.r_[0, ends[:-1]], ends, pair_starts, pair_ends, scores):
+                        rest, times = np.unique(hashes[a:b][~there[a:b]], return_counts=True)
+                        others, other_times = np.unique(pairs[c:d][at[c:d] < 0], return_counts=True)
+                        rows.append((b - a, int(there[a:b].sum()), float(base_logs[place[a:b]].sum()), float(likelihood),
+                                     np.r_[rest, others.astype(np.int64)], np.r_[times, other_times].astype(np.int32),
+                                     np.repeat(np.int32([WORD, PAIR]), [len(rest), len(others)])))
             yield pd.DataFrame(rows, columns=["tokens", "known", "base", "score", "rest", "times", "kinds"])
 
     scored = (texts.select("doc_id", score.asNondeterministic()("text").alias("s")).select("doc_id", "s.*")
