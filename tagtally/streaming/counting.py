Read new lines once in the relay and counting job of feed_to_counters

Symptom: feed_to_counters read each micro-batch twice before relaying it, and parsed all lines once more just to count the invalid ones.
Evidence: the profiler, short run over 98 thousand lines: 338,399 rows read; the plans held 80 hash aggregates and 48 exchanges.
Fix: The first micro-batch is no longer searched for hours to compare with, dropped lines are counted from the table written, and the counting job uses lines that are in memory already instead of keeping a second copy.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1700 -> 1339 s, shuffle 3.18 -> 3.18 GB, spill 0.00 -> 0.00 GB, read 45.13 -> 32.75 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 7693 -> 6952 s, shuffle 18.90 -> 18.90 GB, spill 0.00 -> 0.00 GB, read 212.35 -> 139.14 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1529 -> 1403 s, shuffle 3.18 -> 3.18 GB, spill 0.00 -> 0.00 GB, read 45.60 -> 32.71 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -95,9 +95,10 @@ class TagCountJob:
             # watermark): nothing can change, and the next epoch reads the
             # newest snapshot before it, so no snapshot is written.
             return
+        source = lines.persist()  # has no effect, and takes no more memory, on lines that are persisted already
         prev = self._previous(spark, epoch).persist()
         through = prev.where(F.col("kind") == "mark").agg(F.max("batch_id")).first()[0]
-        lines = lines.withColumn("batch_id", batch_of(F.col("arrival_ts"))).persist()
+        lines = lines.withColumn("batch_id", batch_of(F.col("arrival_ts")))
         if through is not None:
             late = lines.where(F.col("batch_id") <= F.lit(through))
             snapshots.write(late.select("line_id", "arrival_ts", "batch_id", "value"), self.late_root, epoch)
@@ -142,7 +143,7 @@ class TagCountJob:
         finally:
             pending.unpersist()
             prev.unpersist()
-            lines.unpersist()
+            source.unpersist()
 
     def _show(self, spark: SparkSession, epoch: int) -> None:
         """Console preview of each batch of the epoch."""

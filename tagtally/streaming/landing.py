@@ -102,7 +102,9 @@ class RelayJob:
             snapshots.write(fwd, self.forwarded_root, int(epoch_id))
             invalid = feed_ops.rejected_lines(lines)
             snapshots.write(invalid, self.dropped_root, int(epoch_id))
-            dropped = invalid.count()
+            # Counted from what was written, as counting ``invalid`` would parse all lines again.
+            dropped = (lines.sparkSession.read.schema(REJECTED_SCHEMA)
+                       .parquet(snapshots.epoch_path(self.dropped_root, int(epoch_id))).count())
             if dropped:
                 print(f"relay: epoch {epoch_id} dropped {dropped} invalid lines")
         finally:

@@ -2,7 +2,8 @@
 
 Copies of a line share its arrival time.  The ids taken by each micro-batch are
 therefore kept in one folder per hour of arrival, and a micro-batch is compared
-with the hours it holds lines of, nothing else.
+with the hours it holds lines of, nothing else.  The first micro-batch has
+nothing to be compared with, so its input is read only once.
 """
 
 from __future__ import annotations
@@ -29,8 +30,10 @@ class SeenLines:
         """
         spark = lines.sparkSession
         hour = F.floor(F.unix_micros("arrival_ts") / HOUR_MICROS).alias("hour")
-        hours = [r["hour"] for r in lines.select(hour).distinct().collect()]
-        known = [p for p in (f"{self.root}/hour={h}" for h in hours) if snapshots.exists(spark, p)]
+        known = []
+        if snapshots.exists(spark, self.root):
+            hours = [r["hour"] for r in lines.select(hour).distinct().collect()]
+            known = [p for p in (f"{self.root}/hour={h}" for h in hours) if snapshots.exists(spark, p)]
         lines = lines.dropDuplicates(["line_id"])
         if known:
             earlier = (spark.read.schema("line_id long, hour long, epoch long").option("basePath", self.root)
