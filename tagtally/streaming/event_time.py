@@ -45,18 +45,21 @@ OUT_SCHEMA = T.StructType([
 
 
 def timed_posts(lines: DataFrame, tracks: TrackSet | None, tracks_df: DataFrame | None) -> DataFrame:
-    """Forwarded lines with a parsable creation time: adds event_ts."""
-    fwd = forwarded(lines, tracks, tracks_df)
-    return fwd.withColumn("event_ts", parse_created_at(F.col("created_at"))).where(F.col("event_ts").isNotNull())
+    """Forwarded lines with a parsable creation time, event_ts, and only the columns that counting needs."""
+    # The one-row inline makes sure that each time is parsed once, not in the filter and for the output again.
+    parsed = F.struct(parse_created_at(F.col("created_at")).alias("event_ts"))
+    return (forwarded(lines, tracks, tracks_df)
+            .select("line_id", "arrival_ts", "batch_id", "value", F.inline(F.array(parsed)))
+            .where(F.col("event_ts").isNotNull()))
 
 
 def timed_counts(posts: DataFrame, tracks: TrackSet | None, tracks_df: DataFrame | None) -> DataFrame:
-    """Occurrences per arrival batch, creation time and tag; a row without a tag marks that posts were created then."""
+    """Occurrences per arrival batch, creation time and tag; a row without a tag has the batch's latest creation time."""
     occ = tag_ops.occurrences(posts, tracks, tracks_df, keep=("event_ts",))
     counts = occ.groupBy("batch_id", "event_ts", "hashtag").agg(F.count(F.lit(1)).cast("bigint").alias("hashtag_count"))
-    created = posts.select("batch_id", "event_ts").distinct().select(
+    latest = posts.groupBy("batch_id").agg(F.max("event_ts").alias("event_ts")).select(
         "batch_id", "event_ts", F.lit(None).cast("string").alias("hashtag"), F.lit(0).cast("bigint").alias("hashtag_count"))
-    return counts.unionByName(created)
+    return counts.unionByName(latest)
 
 
 def watermarked_counts(timed: DataFrame, prior_max=None, lateness_s: int = LATENESS_SECONDS) -> DataFrame:
