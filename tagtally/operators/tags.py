Count both scopes of scope_comparison in one pass over the feed

Symptom: scope_comparison read and parsed the whole feed twice, once for the raw lines and once for the decoded texts, and joined the two results.
Evidence: the profiler, full run: 1,955,977 rows read for 978 thousand lines, 775 CPU seconds a GB; CPU grew with the power 0.97 of the input, shuffle with 0.92.
Fix: Each forwarded line is parsed once and searched in both scopes; the counts are told apart by a column, so the join is gone too.
Effect: at 1 GB of input CPU 814 -> 562 s, shuffle 0.43 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 2.28 -> 1.14 GB, longest task 38 -> 40 s, peak JVM execution memory of a task 135 -> 202 MB; at 6 GB of input CPU 4726 -> 2967 s, shuffle 2.60 -> 2.89 GB, spill 0.00 -> 0.00 GB, read 13.69 -> 6.85 GB, longest task 48 -> 55 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1011 -> 643 s, shuffle 0.43 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 2.28 -> 1.14 GB, longest task 48 -> 48 s, peak JVM execution memory of a task 135 -> 202 MB.

@@ -36,7 +36,7 @@ def line_hits(lines: DataFrame, tracks: TrackSet | None, tracks_df: DataFrame |
     occ = (lines.select(*base, F.posexplode(space_tokens(F.col(source))).alias("pos", "token"))
            .where(F.col("token").contains("#")))
     matched = occ.join(tag_frame(tracks_df).withColumnRenamed("hashtag", "token"), "token", "left_semi")
-    return (matched.dropDuplicates(["line_id", "pos"])
+    return (matched.dropDuplicates(["line_id", *keep, "pos"])
             .groupBy("line_id", *base[1:]).agg(F.collect_list("token").alias("hits")))
 
 
@@ -63,9 +63,9 @@ def batch_tag_counts(occ: DataFrame) -> DataFrame:
     return occ.groupBy("batch_id", "hashtag").agg(F.count(F.lit(1)).alias("hashtag_count"))
 
 
-def tag_totals(occ: DataFrame) -> DataFrame:
-    """Total occurrences per tag: (hashtag, hashtag_count)."""
-    return occ.groupBy("hashtag").agg(F.count(F.lit(1)).alias("hashtag_count"))
+def tag_totals(occ: DataFrame, *by: str) -> DataFrame:
+    """Total occurrences per tag: (hashtag, hashtag_count), after the columns ``by`` that part them further."""
+    return occ.groupBy(*by, "hashtag").agg(F.count(F.lit(1)).alias("hashtag_count"))
 
 
 def as_counters(totals: DataFrame) -> DataFrame:

@@ -20,8 +20,16 @@ DEFAULT_BATCH_TOPIC = "tag-counts"
 TOP_TEN_SQL = "SELECT hashtag, hashtag_count FROM hashtags ORDER BY hashtag_count DESC, hashtag LIMIT 10"
 
 
-def _occurrences(inp: Inputs, keep: tuple[str, ...] = ()) -> DataFrame:
-    return tag_ops.occurrences(inp.forwarded(), inp.tracks, inp.tracks_df, keep=keep)
+def _occurrences(inp: Inputs, keep: tuple[str, ...] = (), scopes: tuple[str, ...] = ()) -> DataFrame:
+    """Tracked tags in the raw lines or, told apart by ``scope``, in each of the columns ``scopes`` of a line.
+
+    The feed is read and parsed once, however many scopes there are.
+    """
+    if not scopes:
+        return tag_ops.occurrences(inp.forwarded(), inp.tracks, inp.tracks_df, keep=keep)
+    searched = F.array(*[F.struct(F.lit(s).alias("scope"), F.col(s).alias("searched")) for s in scopes])
+    lines = inp.forwarded().select("line_id", "batch_id", "arrival_ts", *keep, F.inline(searched))
+    return tag_ops.occurrences(lines, inp.tracks, inp.tracks_df, source="searched", keep=("scope", *keep))
 
 
 def _sparse(inp: Inputs) -> DataFrame:
@@ -119,26 +127,22 @@ def feed_totals(inp: Inputs) -> DataFrame:
     return tag_ops.as_counters(tag_ops.tag_totals(_occurrences(inp)))
 
 
-def text_scope_totals(inp: Inputs) -> DataFrame:
-    occ = tag_ops.occurrences(inp.forwarded().where(F.col("text").isNotNull()),
-                              inp.tracks, inp.tracks_df, source="text")
-    return tag_ops.tag_totals(occ)
+def text_scope_totals(inp: Inputs, *others: str) -> DataFrame:
+    """Tag totals per ``scope``: in the decoded text and in ``others``, further columns of the same lines."""
+    return tag_ops.tag_totals(_occurrences(inp, scopes=("text", *others)), "scope")
 
 
 def tag_counts_text_scope(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tag totals when only the decoded post text is tokenised."""
-    return text_scope_totals(Inputs(spark, tables_dir))
+    return text_scope_totals(Inputs(spark, tables_dir)).drop("scope")
 
 
 def scope_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw-line counts against decoded-text counts, per tag."""
-    inp = Inputs(spark, tables_dir)
-    raw = tag_ops.tag_totals(_occurrences(inp)).withColumnRenamed("hashtag_count", "raw_count")
-    text = text_scope_totals(inp).withColumnRenamed("hashtag_count", "text_count")
-    both = raw.join(text, "hashtag", "full")
-    rc = F.coalesce("raw_count", F.lit(0)).cast("bigint")
-    tc = F.coalesce("text_count", F.lit(0)).cast("bigint")
-    return both.select("hashtag", rc.alias("raw_count"), tc.alias("text_count"), (rc - tc).alias("difference"))
+    totals = text_scope_totals(Inputs(spark, tables_dir), "value")
+    raw, text = (F.sum(F.when(F.col("scope") == scope, F.col("hashtag_count")).otherwise(0)) for scope in ("value", "text"))
+    return (totals.groupBy("hashtag").agg(raw.alias("raw_count"), text.alias("text_count"))
+            .withColumn("difference", F.col("raw_count") - F.col("text_count")))
 
 
 def batch_json_message_rows(rows: DataFrame, topic: str) -> DataFrame:
